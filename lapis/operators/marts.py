@@ -48,14 +48,16 @@ def convert_currency(trade: DataFrame, fx_monthly: DataFrame) -> DataFrame:
         fx_monthly.select(F.col("period").alias("_fx_period"), F.col("avg_rate").alias("_rate")),
         MAX_BROADCAST_MONTHS,
     )
+    # The fallback is averaged over the materialised monthly rates, not the raw quotes.
+    fallback = rates.select(F.avg("_rate")).scalar()
     joined = summed.join(rates, summed["period"] == rates["_fx_period"], "left")
-    rate = F.coalesce(F.col("_rate"), fallback_rate(fx_monthly))
-    return joined.select(
+    converted = joined.withColumn("fx_rate", F.coalesce(F.col("_rate"), fallback))
+    return converted.select(
         *EXPORT_DIMENSIONS,
         "value_usd",
         "weight_kg",
-        rate.alias("fx_rate"),
-        (F.col("value_usd") * rate).alias("value_local"),
+        "fx_rate",
+        (F.col("value_usd") * F.col("fx_rate")).alias("value_local"),
     )
 
 

@@ -26,6 +26,18 @@ def _pipeline(spark: SparkSession, source_dir: str) -> Pipeline:
     return Pipeline.from_source_dir(spark, source_dir)
 
 
+def _scored_pipeline(spark: SparkSession, source_dir: str) -> Pipeline:
+    """Inputs of figures built on the vulnerability index.
+
+    The index reads the exports mart three times and these figures add scalar subqueries over
+    it, which Spark does not share with the main plan; the mart is materialised once instead.
+    """
+    return Pipeline.from_source_dir(spark, source_dir).materialize("exports")
+
+
+_price_pipeline = _pipeline
+
+
 def _default_slice(p: Pipeline) -> DataFrame:
     return reports.slice_exports(p.exports)
 
@@ -133,17 +145,17 @@ def comparison_laggards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_index_delta(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.latest_index_delta(_pipeline(spark, source_dir).vulnerability)
+    return reports.latest_index_delta(_scored_pipeline(spark, source_dir).vulnerability)
 
 
 def destination_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipeline(spark, source_dir)
+    p = _scored_pipeline(spark, source_dir)
     parts = [reports.destination_concentration(p.ranking, p.vulnerability, n) for n in CONCENTRATION_SIZES]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipeline(spark, source_dir)
+    p = _scored_pipeline(spark, source_dir)
     return reports.executive_summary(p.annual_totals, p.vulnerability, p.ranking)
 
 
@@ -155,7 +167,7 @@ def opportunity_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _price_slice(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.slice_price_metrics(_pipeline(spark, source_dir).appreciation)
+    return reports.slice_price_metrics(_price_pipeline(spark, source_dir).appreciation)
 
 
 def slice_price_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,8 +187,8 @@ def annual_mean_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_upgrading_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.latest_upgrading_ratio(_pipeline(spark, source_dir).upgrading)
+    return reports.latest_upgrading_ratio(_price_pipeline(spark, source_dir).upgrading)
 
 
 def recent_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.recent_prices(_pipeline(spark, source_dir).prices)
+    return reports.recent_prices(_price_pipeline(spark, source_dir).prices)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapis import schemas
 from lapis.operators import cleaning, marts, metrics, quality
-from lapis.sources.storage import exists, publish_table, read_bronze, read_published, read_table
+from lapis.sources.storage import checkpoint_root, exists, publish_table, read_bronze, read_published, read_table, read_version
 
 BRONZE_TABLES = ("trade_bronze", "fx_bronze", "production_bronze", "bulletin_bronze")
 
@@ -75,6 +75,17 @@ class Pipeline:
         return cls(spark, read("trade_bronze"), read("fx_bronze"), read("production_bronze"),
                    read("bulletin_bronze"), markets)
 
+    def materialize(self, *names: str) -> Pipeline:
+        """Checkpoint the named tables once, for jobs that read them several times.
+
+        The checkpoint goes to the shared checkpoint folder, so later reads neither recompute
+        the chain nor depend on executors that may be lost.
+        """
+        checkpoint_root(self.spark)
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return self
+
     # ---- silver ---------------------------------------------------------------------------
 
     @cached_property
@@ -176,15 +187,11 @@ PRICE_TABLES = ("prices", "appreciation", "upgrading")
 PARTITIONING = {"exports": ["year"]}
 
 
-def _published_pipeline(p: Pipeline, root: str, done: dict[str, str]) -> Pipeline:
-    """A pipeline whose already-published tables are read back from storage."""
+def _published_pipeline(p: Pipeline, done: dict[str, DataFrame]) -> Pipeline:
+    """A pipeline whose already-published tables are the ones read back from storage."""
     q = Pipeline(p.spark, p.trade_bronze, p.fx_bronze, p.production_bronze, p.bulletin_bronze,
                  p.markets, p.raw_keywords)
-    for name, path in done.items():
-        df = p.spark.read.parquet(path)
-        if name == "exports":
-            df = df.select(*marts.EXPORT_DIMENSIONS, "value_usd", "weight_kg", "fx_rate", "value_local")
-        q.__dict__[name] = df
+    q.__dict__.update(done)
     return q
 
 
@@ -198,22 +205,23 @@ def run_transform_job(
     Fails when there are no trade rows. Without bulletin rows the price tables are skipped and
     the rest still runs. Each table is replaced all-or-nothing, so a stopped run can simply be
     started again: the rerun writes complete new versions and nothing of the stopped attempt is
-    read. ``on_published(name, path)`` is called after each table is committed.
+    read. Every stage reads its inputs back from the tables already published, which keeps
+    lineage short. ``on_published(name, path)`` is called after each table is committed.
     """
     spark = pipeline.spark
     if pipeline.trade_bronze.limit(1).count() == 0:
         raise MissingInput("the bronze trade table has no rows")
     has_bulletins = pipeline.bulletin_bronze.limit(1).count() > 0
-    done: dict[str, str] = {}
+    done: dict[str, DataFrame] = {}
     for name, build in TRANSFORM_STAGES:
         if name in PRICE_TABLES and not has_bulletins:
             continue
-        current = _published_pipeline(pipeline, out_root, done)
-        path = publish_table(build(current), out_root, name, PARTITIONING.get(name))
-        done[name] = path
+        df = build(_published_pipeline(pipeline, done))
+        path = publish_table(df, out_root, name, PARTITIONING.get(name))
+        done[name] = read_version(spark, path, df.schema)
         if on_published is not None:
             on_published(name, path)
-    return quality.table_row_counts(spark, {n: spark.read.parquet(p) for n, p in done.items()})
+    return quality.table_row_counts(spark, done)
 
 
 def published_marts(spark: SparkSession, root: str, names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:

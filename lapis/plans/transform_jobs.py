@@ -27,7 +27,7 @@ def _publish(spark: SparkSession, df: DataFrame, name: str, columns: list[str] |
     """Replace table ``name`` in a fresh work folder and return it read back."""
     root = new_work_root(spark, name)
     publish_table(df, root, name, PARTITIONING.get(name))
-    out = read_published(spark, root, name)
+    out = read_published(spark, root, name, df.schema)
     return out.select(*(columns or df.columns))
 
 
@@ -130,7 +130,7 @@ def export_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def compute_vulnerability_index(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline.from_source_dir(spark, source_dir)
+    p = Pipeline.from_source_dir(spark, source_dir).materialize("exports")
     return _publish(spark, p.vulnerability, "vulnerability")
 
 

@@ -133,12 +133,26 @@ def publish_table(
     return path
 
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the newest committed version of a published table."""
+def read_published(
+    spark: SparkSession, root: str, name: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """Read the newest committed version of a published table.
+
+    With ``schema`` (the schema it was written with) no file footer is read to infer it.
+    """
     path = current_version(spark, root, name)
     if path is None:
         raise FileNotFoundError(f"table {name!r} has no committed version under {root}")
-    return spark.read.parquet(path)
+    return read_version(spark, path, schema)
+
+
+def read_version(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read one committed version folder, with its known schema when given."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.parquet(path)
+    return df.select(*schema.fieldNames()) if schema is not None else df
 
 
 # --------------------------------------------------------------------------------------------
