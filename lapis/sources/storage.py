@@ -45,8 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
     if not path:
+        # Only for local sessions without a configured folder; the context keeps it below.
         path = tempfile.mkdtemp(prefix="lapis-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", path)
     # DataFrame.checkpoint needs the context to know the folder too.
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(path)
