@@ -205,11 +205,14 @@ def top_country_heatmap(sliced: DataFrame, n: int = HEATMAP_COUNTRIES) -> DataFr
 
 
 def default_comparison_years(exports: DataFrame) -> tuple[Column, Column]:
-    """Scalar columns: the second-greatest and the greatest year of the mart."""
+    """Scalar columns: the second-greatest and the greatest year of the mart (one subquery)."""
     top2 = exports.select("year").distinct().orderBy(F.col("year").desc()).limit(2)
-    base = top2.agg(F.when(F.count("year") == 2, F.min("year"))).scalar()
-    target = top2.agg(F.max("year")).scalar()
-    return base, target
+    years = top2.agg(
+        F.struct(
+            F.when(F.count("year") == 2, F.min("year")).alias("base"), F.max("year").alias("target")
+        )
+    ).scalar()
+    return years["base"], years["target"]
 
 
 def compare_years(

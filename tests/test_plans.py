@@ -101,3 +101,14 @@ def test_hhi_bounds(spark, sf_small):
     p = Pipeline.from_source_dir(spark, sf_small)
     for r in p.hhi_destination.collect():
         assert 1.0 / r.n_countries - 1e-4 <= r.hhi_destination <= 1.0
+
+
+def test_settings_scale_with_input():
+    from lapis.session import MB, recommended_settings
+
+    small = recommended_settings(12 * MB, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(small["spark.sql.files.maxPartitionBytes"]) == 4 * MB
+    big = recommended_settings(100 * 1024**4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 819200
+    assert int(big["spark.sql.files.maxPartitionBytes"]) == 128 * MB
