@@ -37,3 +37,20 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
         .withColumn(name, (F.col("_off") + local + F.lit(1)).cast("bigint"))
         .drop("_pid", "_mid", "_off")
     )
+
+
+def with_group_positions(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str = "position"
+) -> DataFrame:
+    """Add 1-based positions in ``order`` within each group of ``groups`` (non-null keys).
+
+    One global ordering by the group keys and then ``order`` serves every group; each group's
+    first global position (one row per group) turns global positions into positions within it.
+    """
+    ranked = with_global_position(df, [*[F.col(g).asc() for g in groups], *order], "_global")
+    starts = ranked.groupBy(*groups).agg(F.min("_global").alias("_start"))
+    return (
+        ranked.join(starts, list(groups))
+        .withColumn(name, (F.col("_global") - F.col("_start") + F.lit(1)).cast("bigint"))
+        .drop("_global", "_start")
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapis.functions.numeric import round_half_away, round_half_even, safe_divide
-from lapis.operators.ordering import with_global_position
+from lapis.operators.ordering import with_global_position, with_group_positions
 
 DEFAULT_YEARS = 3
 DEFAULT_COUNTRIES = 5
@@ -89,30 +89,43 @@ def slice_exports(
     return out.select(*exports.columns)
 
 
-def dimension_values(exports: DataFrame, dim: str) -> DataFrame:
-    """Choosable values of one dashboard filter in order, marking the default selection.
+def dimension_values(exports: DataFrame, dims: Sequence[str] | str = FILTER_DIMENSIONS) -> DataFrame:
+    """Choosable values of dashboard filters in order, marking the default selection.
 
-    ``value`` is the text of each distinct value (NULL included, placed last); positions follow
-    numeric order for years and code-point order for text. The default selection is the three
-    greatest years, the first five destination names, and every product and state.
+    One row per distinct value of each of ``dims`` (NULL included, placed last); ``value`` is the
+    value as text; positions follow numeric order for years and code-point order for text. The
+    default selection is the three greatest years, the first five destination names, and every
+    product and state. All dimensions are listed by one pass over the mart and one ordering.
     """
-    if dim not in FILTER_DIMENSIONS:
-        raise ValueError(f"unknown filter dimension {dim!r}")
-    distinct = exports.select(F.col(dim).alias("_v")).distinct()
-    ranked = with_global_position(distinct, [F.col("_v").asc_nulls_last()], "position")
-    n_non_null = distinct.select(F.count("_v")).scalar()
+    dims = (dims,) if isinstance(dims, str) else tuple(dims)
+    for d in dims:
+        if d not in FILTER_DIMENSIONS:
+            raise ValueError(f"unknown filter dimension {d!r}")
+    items = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(d).alias("dim"),
+                    F.col(d).cast("string").alias("value"),
+                    (F.col(d).cast("double") if d == "year" else F.lit(None).cast("double")).alias("num"),
+                )
+                for d in dims
+            ]
+        )
+    )
+    distinct = exports.select(items.alias("_i")).select("_i.*").distinct()
+    ranked = with_group_positions(
+        distinct, ["dim"], [F.col("num").asc_nulls_last(), F.col("value").asc_nulls_last()], "position"
+    )
+    non_null = distinct.groupBy("dim").agg(F.count("value").alias("_n"))
     position = F.col("position")
-    if dim == "year":
-        selected = position > n_non_null - F.lit(DEFAULT_YEARS)
-    elif dim == "country":
-        selected = position <= F.lit(DEFAULT_COUNTRIES)
-    else:
-        selected = F.lit(True)
-    return ranked.select(
-        F.lit(dim).alias("dim"),
-        F.col("_v").cast("string").alias("value"),
-        position,
-        (F.col("_v").isNotNull() & selected).alias("default_selected"),
+    selected = (
+        F.when(F.col("dim") == "year", position > F.col("_n") - F.lit(DEFAULT_YEARS))
+        .when(F.col("dim") == "country", position <= F.lit(DEFAULT_COUNTRIES))
+        .otherwise(F.lit(True))
+    )
+    return ranked.join(non_null, "dim").select(
+        "dim", "value", position, (F.col("value").isNotNull() & selected).alias("default_selected")
     )
 
 

@@ -50,9 +50,7 @@ def slice_exports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dimension_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipeline(spark, source_dir)
-    parts = [reports.dimension_values(p.exports, d) for d in reports.FILTER_DIMENSIONS]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return reports.dimension_values(_pipeline(spark, source_dir).exports)
 
 
 def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:

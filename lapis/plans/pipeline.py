@@ -10,6 +10,7 @@ executor never recomputes the whole chain.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -161,32 +162,50 @@ class Pipeline:
         return quality.reconcile_totals(self.trade_bronze, self.exports)
 
 
-# Published tables of the transform job in the order they are written, with the stage that
-# builds each from a pipeline whose upstream tables have already been published.
-TRANSFORM_STAGES: tuple[tuple[str, Callable[[Pipeline], DataFrame]], ...] = (
-    ("trade", lambda p: p.trade),
-    ("fx_monthly", lambda p: p.fx_monthly),
-    ("production", lambda p: p.production),
-    ("bulletin", lambda p: p.bulletin),
-    ("exports", lambda p: p.exports),
-    ("annual_totals", lambda p: p.annual_totals),
-    ("ranking", lambda p: p.ranking),
-    ("prices", lambda p: p.prices),
-    ("hhi_destination", lambda p: p.hhi_destination),
-    ("hhi_product", lambda p: p.hhi_product),
-    ("seasonality", lambda p: p.seasonality),
-    ("vulnerability", lambda p: p.vulnerability),
-    ("presence", lambda p: p.presence),
-    ("opportunities", lambda p: p.opportunities),
-    ("appreciation", lambda p: p.appreciation),
-    ("upgrading", lambda p: p.upgrading),
-    ("reconciliation", lambda p: p.reconciliation),
+# Published tables of the transform job with the stage that builds each from a pipeline whose
+# upstream tables have already been published. Tables of one wave depend only on earlier waves,
+# so each wave is published by concurrent Spark jobs.
+TRANSFORM_WAVES: tuple[tuple[tuple[str, Callable[[Pipeline], DataFrame]], ...], ...] = (
+    (
+        ("trade", lambda p: p.trade),
+        ("fx_monthly", lambda p: p.fx_monthly),
+        ("production", lambda p: p.production),
+        ("bulletin", lambda p: p.bulletin),
+    ),
+    (
+        ("exports", lambda p: p.exports),
+        ("prices", lambda p: p.prices),
+    ),
+    (
+        ("annual_totals", lambda p: p.annual_totals),
+        ("ranking", lambda p: p.ranking),
+        ("hhi_destination", lambda p: p.hhi_destination),
+        ("hhi_product", lambda p: p.hhi_product),
+        ("seasonality", lambda p: p.seasonality),
+        ("presence", lambda p: p.presence),
+        ("appreciation", lambda p: p.appreciation),
+        ("reconciliation", lambda p: p.reconciliation),
+    ),
+    (
+        ("vulnerability", lambda p: p.vulnerability),
+        ("opportunities", lambda p: p.opportunities),
+        ("upgrading", lambda p: p.upgrading),
+    ),
 )
+TRANSFORM_STAGES = tuple(stage for wave in TRANSFORM_WAVES for stage in wave)
 PRICE_TABLES = ("prices", "appreciation", "upgrading")
 # Tables written partitioned, so that year filters prune files.
 PARTITIONING = {"exports": ["year"]}
 
 
+_INHERITED_PROPERTIES = (
+    "spark.jobGroup.id",
+    "spark.job.description",
+    "spark.job.interruptOnCancel",
+    "spark.scheduler.pool",
+)
+
+
 def _published_pipeline(p: Pipeline, done: dict[str, DataFrame]) -> Pipeline:
     """A pipeline whose already-published tables are the ones read back from storage."""
     q = Pipeline(p.spark, p.trade_bronze, p.fx_bronze, p.production_bronze, p.bulletin_bronze,
@@ -199,6 +218,7 @@ def run_transform_job(
     pipeline: Pipeline,
     out_root: str,
     on_published: Callable[[str, str], None] | None = None,
+    max_concurrent_jobs: int = 4,
 ) -> DataFrame:
     """Publish every silver, gold and metric table, then report the row count of each.
 
@@ -206,22 +226,41 @@ def run_transform_job(
     the rest still runs. Each table is replaced all-or-nothing, so a stopped run can simply be
     started again: the rerun writes complete new versions and nothing of the stopped attempt is
     read. Every stage reads its inputs back from the tables already published, which keeps
-    lineage short. ``on_published(name, path)`` is called after each table is committed.
+    lineage short. Independent tables are published by up to ``max_concurrent_jobs`` concurrent
+    Spark jobs. ``on_published(name, path)`` is called after each table is committed.
     """
     spark = pipeline.spark
     if pipeline.trade_bronze.limit(1).count() == 0:
         raise MissingInput("the bronze trade table has no rows")
     has_bulletins = pipeline.bulletin_bronze.limit(1).count() > 0
     done: dict[str, DataFrame] = {}
-    for name, build in TRANSFORM_STAGES:
-        if name in PRICE_TABLES and not has_bulletins:
-            continue
-        df = build(_published_pipeline(pipeline, done))
+    # Jobs started from worker threads keep the caller's job group, description and scheduler
+    # pool, so cancelling the caller's group also stops them.
+    sc = spark.sparkContext
+    inherited = {k: sc.getLocalProperty(k) for k in _INHERITED_PROPERTIES}
+
+    def publish(name: str, build: Callable[[Pipeline], DataFrame], inputs: dict[str, DataFrame]):
+        for key, value in inherited.items():
+            if value is not None:
+                sc.setLocalProperty(key, value)
+        df = build(_published_pipeline(pipeline, inputs))
         path = publish_table(df, out_root, name, PARTITIONING.get(name))
-        done[name] = read_version(spark, path, df.schema)
         if on_published is not None:
             on_published(name, path)
-    return quality.table_row_counts(spark, done)
+        return name, read_version(spark, path, df.schema)
+
+    with ThreadPoolExecutor(max_workers=max_concurrent_jobs) as pool:
+        for wave in TRANSFORM_WAVES:
+            stages = [(n, b) for n, b in wave if has_bulletins or n not in PRICE_TABLES]
+            inputs = dict(done)
+            futures = [pool.submit(publish, n, b, inputs) for n, b in stages]
+            # Every table of the wave is waited for; the first failure is raised afterwards.
+            wait(futures)
+            for f in futures:
+                name, table = f.result()
+                done[name] = table
+    ordered = {n: done[n] for n, _ in TRANSFORM_STAGES if n in done}
+    return quality.table_row_counts(spark, ordered)
 
 
 def published_marts(spark: SparkSession, root: str, names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
