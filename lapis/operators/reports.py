@@ -117,7 +117,7 @@ def dimension_values(exports: DataFrame, dims: Sequence[str] | str = FILTER_DIME
     ranked = with_group_positions(
         distinct, ["dim"], [F.col("num").asc_nulls_last(), F.col("value").asc_nulls_last()], "position"
     )
-    non_null = distinct.groupBy("dim").agg(F.count("value").alias("_n"))
+    non_null = ranked.groupBy("dim").agg(F.count("value").alias("_n"))
     position = F.col("position")
     selected = (
         F.when(F.col("dim") == "year", position > F.col("_n") - F.lit(DEFAULT_YEARS))
