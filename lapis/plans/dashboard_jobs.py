@@ -46,38 +46,47 @@ def _default_slice(p: Pipeline) -> DataFrame:
 
 
 def slice_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exports rows of the default overview slice."""
     return _default_slice(_pipeline(spark, source_dir))
 
 
 def dimension_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Choosable values of the year, destination, product and state filters, in order."""
     return reports.dimension_values(_pipeline(spark, source_dir).exports)
 
 
 def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures of the default slice."""
     return reports.overview_kpis(_default_slice(_pipeline(spark, source_dir)))
 
 
 def approx_overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures of the whole mart with approximate distinct counts."""
     return reports.approx_overview_kpis(_pipeline(spark, source_dir).exports)
 
 
 def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export value per month of the default slice."""
     return reports.monthly_trend(_default_slice(_pipeline(spark, source_dir)))
 
 
 def top_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten largest destinations of the default slice."""
     return reports.top_countries(_default_slice(_pipeline(spark, source_dir)))
 
 
 def product_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value and share per product of the default slice."""
     return reports.product_mix(_default_slice(_pipeline(spark, source_dir)))
 
 
 def state_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value per state of origin of the default slice, ranked."""
     return reports.state_breakdown(_default_slice(_pipeline(spark, source_dir)))
 
 
 def top_country_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar-month matrix of the eight largest destinations of the default slice."""
     return reports.top_country_heatmap(_default_slice(_pipeline(spark, source_dir)))
 
 
@@ -123,19 +132,23 @@ def _compared(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def compare_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The two latest years side by side for every destination, product, state and month."""
     return _compared(spark, source_dir)
 
 
 def comparison_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals of the two compared years and their change."""
     p = _pipeline(spark, source_dir)
     return reports.comparison_totals(reports.compare_years(p.exports, dims=("country",)))
 
 
 def comparison_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per dimension, the ten greatest target-year values."""
     return reports.comparison_leaders(_compared(spark, source_dir))
 
 
 def comparison_laggards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per dimension, the fifteen lowest percent changes, flagged when falling."""
     return reports.comparison_laggards(_compared(spark, source_dir))
 
 
@@ -143,21 +156,25 @@ def comparison_laggards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_index_delta(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest vulnerability score and its change from the previous year."""
     return reports.latest_index_delta(_scored_pipeline(spark, source_dir).vulnerability)
 
 
 def destination_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Leading destinations of the latest scored year, for the groups of 8 and 12."""
     p = _scored_pipeline(spark, source_dir)
     parts = [reports.destination_concentration(p.ranking, p.vulnerability, n) for n in CONCENTRATION_SIZES]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row text summary of the latest year."""
     p = _scored_pipeline(spark, source_dir)
     return reports.executive_summary(p.annual_totals, p.vulnerability, p.ranking)
 
 
 def opportunity_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of scored markets for every status."""
     return reports.opportunity_kpis(_pipeline(spark, source_dir).opportunities)
 
 
@@ -169,24 +186,30 @@ def _price_slice(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def slice_price_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Appreciation rows of the default price slice (every product and category)."""
     return _price_slice(spark, source_dir)
 
 
 def cumulative_appreciation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean price of the first and last month of the price slice and the change."""
     return reports.cumulative_appreciation(_price_slice(spark, source_dir))
 
 
 def volume_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bulletin volume per month and category of the price slice."""
     return reports.volume_by_category(_price_slice(spark, source_dir))
 
 
 def annual_mean_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean monthly year-over-year change per calendar year of the price slice."""
     return reports.annual_mean_yoy(_price_slice(spark, source_dir))
 
 
 def latest_upgrading_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Processed-to-raw price ratio of the latest bulletin month."""
     return reports.latest_upgrading_ratio(_price_pipeline(spark, source_dir).upgrading)
 
 
 def recent_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty most recent product prices with positive volume."""
     return reports.recent_prices(_price_pipeline(spark, source_dir).prices)

@@ -94,11 +94,13 @@ def build_exports_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_annual_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly dollar, real and tonne totals with distinct destination and product code counts."""
     p = Pipeline.from_source_dir(spark, source_dir)
     return _publish(spark, p.annual_totals, "annual_totals")
 
 
 def build_destination_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Destinations ranked within each year by value, with their percent of the year."""
     p = Pipeline.from_source_dir(spark, source_dir)
     return _publish(spark, p.ranking, "ranking")
 
@@ -115,36 +117,43 @@ def build_product_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def destination_hhi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly Herfindahl concentration over destination names, with their number."""
     p = Pipeline.from_source_dir(spark, source_dir)
     return _publish(spark, p.hhi_destination, "hhi_destination")
 
 
 def product_hhi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly Herfindahl concentration over product descriptions."""
     p = Pipeline.from_source_dir(spark, source_dir)
     return _publish(spark, p.hhi_product, "hhi_product")
 
 
 def export_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly coefficient of variation of monthly export totals."""
     p = Pipeline.from_source_dir(spark, source_dir)
     return _publish(spark, p.seasonality, "seasonality")
 
 
 def compute_vulnerability_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly vulnerability score and risk level (the exports mart is materialised once)."""
     p = Pipeline.from_source_dir(spark, source_dir).materialize("exports")
     return _publish(spark, p.vulnerability, "vulnerability")
 
 
 def latest_presence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export value per destination name in the latest year of the mart."""
     p = Pipeline.from_source_dir(spark, source_dir)
     return _publish(spark, p.presence, "presence")
 
 
 def compute_opportunity_radar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Target markets matched to destinations, scored and classified by exploration."""
     p = Pipeline.from_source_dir(spark, source_dir)
     return _publish(spark, p.opportunities, "opportunities")
 
 
 def market_potential(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each scored market's reachable potential beside current presence, and the gap."""
     p = Pipeline.from_source_dir(spark, source_dir)
     from lapis.operators.metrics import market_potential as potential
 
@@ -152,11 +161,13 @@ def market_potential(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def compute_price_appreciation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product prices against twelve rows earlier, with the raw/processed category."""
     p = Pipeline.from_source_dir(spark, source_dir)
     return _publish(spark, p.appreciation, "appreciation")
 
 
 def compute_upgrading_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly ratio of mean processed price to mean raw price."""
     p = Pipeline.from_source_dir(spark, source_dir)
     return _publish(spark, p.upgrading, "upgrading")
 
@@ -165,26 +176,31 @@ def compute_upgrading_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw bronze dollar total against the exports total, with a status."""
     p = Pipeline.from_source_dir(spark, source_dir)
     return p.reconciliation
 
 
 def destination_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Destination codes written with more than one name in silver trade."""
     p = Pipeline.from_source_dir(spark, source_dir)
     return quality.destination_name_variants(p.trade)
 
 
 def fx_fallback_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trade months without a usable monthly rate and the fallback rate they use."""
     p = Pipeline.from_source_dir(spark, source_dir)
     return quality.fx_fallback_months(p.trade, p.fx_monthly)
 
 
 def scan_latest_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the most recently landed trade batch only."""
     p = Pipeline.from_source_dir(spark, source_dir)
     return quality.latest_batch(p.trade_bronze)
 
 
 def batch_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and landing times of every landed batch of the four bronze tables."""
     p = Pipeline.from_source_dir(spark, source_dir)
     return quality.batch_inventory(
         {
