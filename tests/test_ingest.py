@@ -110,6 +110,7 @@ def test_decode_failures_are_quarantined_with_reason(spark):
         (6, 1, "ibge", 1, 200, "[{}]"),
         (7, 1, "anm", 1, 200, "<html></html>"),
         (8, 1, "anm", 2, 503, "<html></html>"),
+        (9, 2, "bcb", 1, 200, '[{"data": "01/02/2024", "data": "02/02/2024", "valor": "5.1"}]'),
     ]
     got = {r.payload_id: r.reason for r in P.payload_decode_failures(payload_rows(spark, rows)).collect()}
     assert got == {1: "MALFORMED", 2: "EMPTY", 4: "EMPTY", 5: "MALFORMED", 6: "EMPTY", 7: "EMPTY"}
