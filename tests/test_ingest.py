@@ -162,3 +162,14 @@ def test_ingest_report_and_resume(spark):
     assert (first[(1, "comex")].rows_landed, first[(2, "comex")].outcome, first[(2, "comex")].rows_landed) == (1, "LANDED", 0)
     second = {(r.run_id, r.feed): r.rows_landed for r in ingest_feeds(p, root).collect()}
     assert second == {k: v.rows_landed for k, v in first.items()}
+
+
+def test_lineage_stamp_and_inline_markets(spark):
+    from lapis.operators import metrics
+    from lapis.sources.reference import market_reference, stamp_lineage
+
+    stamped = stamp_lineage(spark.range(2), "comex", T0).collect()
+    assert {(r.source, r.ingested_at) for r in stamped} == {("comex", T0)}
+    markets = market_reference(spark, [("Chile", 3, 0.02, 0.14)])
+    presence = spark.createDataFrame([("Chile", 1.0)], "country string, value_usd double")
+    assert metrics.match_markets(markets, presence).collect()[0].matched_country == "Chile"
