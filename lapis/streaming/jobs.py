@@ -168,67 +168,95 @@ def stream_product_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------------------------
 
 OBSERVATIONS = "trade_attempts"
-# One row per trade attempt seen by the stream; bodies are kept only for usable attempts.
+CANDIDATES = "trade_candidates"
+# One light row per trade attempt seen by the stream, and the bodies of usable attempts only;
+# both are kept as one all-or-nothing batch per micro-batch (epoch).
 _OBS_SCHEMA = T.StructType(
+    [
+        T.StructField("epoch", T.LongType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("accepted", T.BooleanType()),
+    ]
+)
+_CANDIDATE_SCHEMA = T.StructType(
     [
         T.StructField("epoch", T.LongType()),
         T.StructField("run_id", T.LongType()),
         T.StructField("attempt", T.IntegerType()),
         T.StructField("status", T.IntegerType()),
         T.StructField("fetched_at", T.TimestampNTZType()),
-        T.StructField("accepted", T.BooleanType()),
         T.StructField("body", T.StringType()),
     ]
 )
 
 
-def _settled_runs(observations: DataFrame) -> DataFrame:
-    """Runs whose lowest usable attempt ``k`` is known: attempts 1..k-1 were all seen and failed."""
-    per_run = observations.groupBy("run_id").agg(
+def _best_attempts(observations: DataFrame) -> DataFrame:
+    """Per run: the lowest usable attempt and the failed attempts below it."""
+    return observations.groupBy("run_id").agg(
         F.min(F.when(F.col("accepted"), F.col("attempt"))).alias("best"),
         F.collect_set(F.when(~F.col("accepted"), F.col("attempt"))).alias("failed"),
     )
+
+
+def _settled(per_run: DataFrame) -> DataFrame:
+    """Runs whose lowest usable attempt ``k`` is known: attempts 1..k-1 were all seen and failed."""
     lower_failed = F.size(F.filter("failed", lambda a: a < F.col("best")))
     return per_run.filter(F.col("best").isNotNull() & (lower_failed == F.col("best") - 1))
 
 
-def _land_runs(spark: SparkSession, observations: DataFrame, runs: DataFrame, bronze_root: str) -> None:
-    """Decode and land the chosen attempt of each run in ``runs`` not yet in bronze."""
+def _land_runs(spark: SparkSession, state_root: str, observations: DataFrame, runs: DataFrame,
+               bronze_root: str) -> None:
+    """Decode and land the chosen attempt of each run in ``runs`` that is not yet in bronze.
+
+    The chosen attempts' epochs are looked up in the light attempt log, so only those epochs of
+    the candidate bodies are read.
+    """
     done = landed_batches(spark, bronze_root, "trade_bronze")
     if done:
         landed = spark.createDataFrame([(b,) for b in done], "run_id bigint")
         runs = runs.join(landed, "run_id", "left_anti")
-    chosen = observations.join(runs.select("run_id", F.col("best").alias("attempt")), ["run_id", "attempt"], "left_semi")
-    chosen = chosen.filter(F.col("accepted")).dropDuplicates(["run_id", "attempt"])
-    land_batches(P.decode_envelope_json(chosen.withColumn("feed", F.lit(P.TRADE_FEED))), bronze_root, "trade_bronze")
+    chosen = observations.filter(F.col("accepted")).join(
+        runs.select("run_id", F.col("best").alias("attempt")), ["run_id", "attempt"], "left_semi"
+    ).select("run_id", "attempt", "epoch").dropDuplicates(["run_id", "attempt"])
+    epochs = [r.epoch for r in chosen.select("epoch").distinct().collect()]
+    if not epochs:
+        return
+    bodies = read_bronze(spark, state_root, CANDIDATES, _CANDIDATE_SCHEMA, batch_col="epoch").filter(
+        F.col("epoch").isin(epochs)
+    )
+    picked = bodies.join(chosen, ["run_id", "attempt", "epoch"], "left_semi").dropDuplicates(["run_id", "attempt"])
+    land_batches(P.decode_envelope_json(picked.withColumn("feed", F.lit(P.TRADE_FEED))), bronze_root, "trade_bronze")
 
 
 def stream_trade_payload_batches(payload_stream: DataFrame, bronze_root: str, checkpoint: str) -> None:
     """Run the trade-payload stream over the available input and land every run once.
 
-    Each micro-batch records the trade attempts it saw (one all-or-nothing batch per epoch, so
-    a replayed epoch is not recorded twice) and lands the runs that became settled. When the
-    available input is consumed, runs still waiting for a lower attempt that never arrived
-    land their lowest usable attempt, as a batch ingest of the same payloads would.
+    Each micro-batch records the trade attempts it saw and the bodies of the usable ones (one
+    all-or-nothing batch per epoch, so a replayed epoch is not recorded twice), then re-decides
+    only the runs it touched and lands those that became settled. When the available input is
+    consumed, runs still waiting for a lower attempt that never arrived land their lowest usable
+    attempt, as a batch ingest of the same payloads would.
     """
     spark = payload_stream.sparkSession
     state_root = f"{checkpoint}/state"
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        trade = batch.filter(F.col("feed") == P.TRADE_FEED)
-        accepted = F.coalesce(P.trade_accepts(), F.lit(False))
-        seen = trade.select(
-            "run_id",
-            "attempt",
-            "status",
-            "fetched_at",
-            accepted.alias("accepted"),
-            F.when(accepted, F.col("body")).alias("body"),
-            F.lit(epoch_id).cast("bigint").alias("epoch"),
+        trade = batch.filter(F.col("feed") == P.TRADE_FEED).withColumns(
+            {
+                "accepted": F.coalesce(P.trade_accepts(), F.lit(False)),
+                "epoch": F.lit(epoch_id).cast("bigint"),
+            }
+        )
+        land_batches(
+            trade.filter("accepted").select(*_CANDIDATE_SCHEMA.fieldNames()), state_root, CANDIDATES,
+            batch_col="epoch",
         )
-        land_batches(seen, state_root, OBSERVATIONS, batch_col="epoch")
+        land_batches(trade.select(*_OBS_SCHEMA.fieldNames()), state_root, OBSERVATIONS, batch_col="epoch")
         obs = read_bronze(spark, state_root, OBSERVATIONS, _OBS_SCHEMA, batch_col="epoch")
-        _land_runs(spark, obs, _settled_runs(obs), bronze_root)
+        touched = obs.filter(F.col("epoch") == epoch_id).select("run_id").distinct()
+        relevant = obs.join(touched, "run_id", "left_semi")
+        _land_runs(spark, state_root, relevant, _settled(_best_attempts(relevant)), bronze_root)
 
     query = (
         payload_stream.writeStream.foreachBatch(write)
@@ -238,8 +266,8 @@ def stream_trade_payload_batches(payload_stream: DataFrame, bronze_root: str, ch
     )
     query.awaitTermination()
     obs = read_bronze(spark, state_root, OBSERVATIONS, _OBS_SCHEMA, batch_col="epoch")
-    remaining = obs.groupBy("run_id").agg(F.min(F.when(F.col("accepted"), F.col("attempt"))).alias("best"))
-    _land_runs(spark, obs, remaining.filter(F.col("best").isNotNull()), bronze_root)
+    remaining = _best_attempts(obs).filter(F.col("best").isNotNull())
+    _land_runs(spark, state_root, obs, remaining, bronze_root)
 
 
 def stream_trade_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
