@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapis.functions.numeric import round_half_away, safe_divide
+from lapis.functions.text import month_period
 from lapis.sources.storage import broadcast_if_small
 
 # The nine dimensions of the exports mart.
@@ -41,8 +42,13 @@ def convert_currency(trade: DataFrame, fx_monthly: DataFrame) -> DataFrame:
     uses :func:`fallback_rate`, one constant rather than a nearest month. NULL is a value of its
     own in every dimension.
     """
-    summed = trade.groupBy(*EXPORT_DIMENSIONS).agg(
-        F.sum("value_usd").alias("value_usd"), F.sum("weight_kg").alias("weight_kg")
+    # ``period`` follows from year and month, so it is rebuilt after the aggregation instead of
+    # being hashed and shuffled as a ninth key.
+    keys = [d for d in EXPORT_DIMENSIONS if d != "period"]
+    summed = (
+        trade.groupBy(*keys)
+        .agg(F.sum("value_usd").alias("value_usd"), F.sum("weight_kg").alias("weight_kg"))
+        .withColumn("period", month_period("year", "month"))
     )
     rates = broadcast_if_small(
         fx_monthly.select(F.col("period").alias("_fx_period"), F.col("avg_rate").alias("_rate")),
