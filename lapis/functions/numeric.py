@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits, optionally a point and more digits.
 _PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # Leading or trailing white space, no-break spaces included.
-_EDGE_BLANKS = r"^[\s ]+|[\s ]+$"
+_EDGE_BLANKS = r"^[\s\u00A0]+|[\s\u00A0]+$"
 
 
 def round_half_away(col: Column | str, places: int) -> Column:
