@@ -36,9 +36,14 @@ from lapis.sources.storage import (
 
 
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of the Parquet files landing in ``folder`` with an explicit schema."""
+                max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+    """A streaming read of the Parquet files landing in ``folder`` with an explicit schema.
+
+    Files are taken oldest first; ``recursive`` also picks up files in sub-folders.
+    """
     reader = spark.readStream.schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -138,25 +143,28 @@ def _stream_root(spark: SparkSession, label: str) -> tuple[str, str]:
     return root, f"{root}/_checkpoint"
 
 
-def stream_fx_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly dollar rates maintained by a stream over the landed quote files."""
+def stream_fx_monthly(spark: SparkSession, source_dir: str, file_glob: str = "fx_bronze*.parquet",
+                      recursive: bool = False) -> DataFrame:
+    """Monthly dollar rates maintained by a stream over the quote files landing in a folder."""
     root, ck = _stream_root(spark, "stream-fx")
-    quotes = read_stream(spark, source_dir, schemas.FX_BRONZE, "fx_bronze*.parquet", 1)
+    quotes = read_stream(spark, source_dir, schemas.FX_BRONZE, file_glob, 1, recursive)
     return run_upserting_stream(fx_monthly_state(quotes), fx_monthly_rows, root, "fx_monthly", ["period"], ck)
 
 
-def stream_monthly_trade_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly totals of valid trade rows maintained by a stream over the landed trade files."""
+def stream_monthly_trade_totals(spark: SparkSession, source_dir: str, file_glob: str = "trade_bronze*.parquet",
+                                recursive: bool = False) -> DataFrame:
+    """Monthly totals of valid trade rows maintained by a stream over the trade files landing."""
     root, ck = _stream_root(spark, "stream-trade")
-    trade = read_stream(spark, source_dir, schemas.TRADE_BRONZE, "trade_bronze*.parquet", 1)
+    trade = read_stream(spark, source_dir, schemas.TRADE_BRONZE, file_glob, 1, recursive)
     out = run_upserting_stream(trade_monthly_state(trade), lambda d: d, root, "trade_monthly", ["period"], ck)
     return out.select("period", "raw_value_usd", "weight_kg", F.col("n_rows").cast("bigint"))
 
 
-def stream_product_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly product prices maintained by a stream over the landed bulletin files."""
+def stream_product_prices(spark: SparkSession, source_dir: str, file_glob: str = "bulletin_bronze*.parquet",
+                          recursive: bool = False) -> DataFrame:
+    """Monthly product prices maintained by a stream over the bulletin files landing."""
     root, ck = _stream_root(spark, "stream-prices")
-    lines = read_stream(spark, source_dir, schemas.BULLETIN_BRONZE, "bulletin_bronze*.parquet", 1)
+    lines = read_stream(spark, source_dir, schemas.BULLETIN_BRONZE, file_glob, 1, recursive)
     out = run_upserting_stream(
         product_price_state(lines), product_price_rows, root, "prices", ["period", "product"], ck
     )
@@ -270,9 +278,10 @@ def stream_trade_payload_batches(payload_stream: DataFrame, bronze_root: str, ch
     _land_runs(spark, state_root, obs, remaining, bronze_root)
 
 
-def stream_trade_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bronze trade rows landed by a stream over the landed payload files."""
+def stream_trade_payloads(spark: SparkSession, source_dir: str, file_glob: str = "landed_payloads*.parquet",
+                          recursive: bool = False) -> DataFrame:
+    """Bronze trade rows landed by a stream over the payload files landing in a folder."""
     root, ck = _stream_root(spark, "stream-payloads")
-    stream = read_stream(spark, source_dir, schemas.LANDED_PAYLOADS, "landed_payloads*.parquet", 1)
+    stream = read_stream(spark, source_dir, schemas.LANDED_PAYLOADS, file_glob, 1, recursive)
     stream_trade_payload_batches(stream, f"{root}/bronze", ck)
     return read_bronze(spark, f"{root}/bronze", "trade_bronze", schemas.TRADE_BRONZE)
