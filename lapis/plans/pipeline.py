@@ -42,8 +42,12 @@ class Pipeline:
     # ---- construction -------------------------------------------------------------------
 
     @classmethod
-    def from_source_dir(cls, spark: SparkSession, source_dir: str) -> Pipeline:
-        """Inputs stored as ``<source_dir>/<table>.parquet`` files (batch id as a column)."""
+    def from_source_dir(cls, spark: SparkSession, source_dir: str, latest_only: bool = False) -> Pipeline:
+        """Inputs stored as ``<source_dir>/<table>.parquet`` files (batch id as a column).
+
+        With ``latest_only`` each bronze table contributes only its most recently landed batch,
+        so re-landed history is not counted twice.
+        """
         src = source_dir.rstrip("/")
         missing = [t for t in ("trade_bronze",) if not exists(spark, f"{src}/{t}.parquet")]
         if missing:
@@ -53,7 +57,8 @@ class Pipeline:
             path = f"{src}/{name}.parquet"
             if not exists(spark, path):
                 return spark.createDataFrame([], schemas.TABLES[name])
-            return read_table(spark, src, name, schemas.TABLES[name])
+            df = read_table(spark, src, name, schemas.TABLES[name])
+            return quality.latest_batch(df) if latest_only and name in BRONZE_TABLES else df
 
         return cls(
             spark,

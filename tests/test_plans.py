@@ -112,3 +112,12 @@ def test_settings_scale_with_input():
     big = recommended_settings(100 * 1024**4, 8000)
     assert int(big["spark.sql.shuffle.partitions"]) == 819200
     assert int(big["spark.sql.files.maxPartitionBytes"]) == 128 * MB
+
+
+def test_latest_only_reads_one_batch_per_bronze_table(spark, sf_small):
+    full = Pipeline.from_source_dir(spark, sf_small)
+    latest = Pipeline.from_source_dir(spark, sf_small, latest_only=True)
+    batches = {r.batch_id for r in latest.trade_bronze.select("batch_id").distinct().collect()}
+    assert len(batches) == 1
+    assert latest.trade_bronze.count() < full.trade_bronze.count()
+    assert latest.markets.count() == full.markets.count()
