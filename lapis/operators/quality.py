@@ -78,11 +78,12 @@ def destination_name_variants(trade: DataFrame) -> DataFrame:
 
 def fx_fallback_months(trade: DataFrame, fx_monthly: DataFrame) -> DataFrame:
     """Trade months without a usable monthly rate, which convert at the fallback rate."""
-    from lapis.operators.marts import fallback_rate
+    from lapis.operators.marts import MAX_BROADCAST_MONTHS, fallback_rate
+    from lapis.sources.storage import broadcast_if_small
 
     per_period = trade.groupBy("period").agg(F.count(F.lit(1)).alias("n_rows"))
-    rated = fx_monthly.filter(F.col("avg_rate").isNotNull()).select("period")
-    missing = per_period.join(F.broadcast(rated), "period", "left_anti")
+    rated = broadcast_if_small(fx_monthly.filter(F.col("avg_rate").isNotNull()).select("period"), MAX_BROADCAST_MONTHS)
+    missing = per_period.join(rated, "period", "left_anti")
     return missing.select("period", fallback_rate(fx_monthly).alias("fallback_rate"), F.col("n_rows").cast("bigint"))
 
 
