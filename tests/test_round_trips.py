@@ -64,3 +64,21 @@ def test_stopped_staging_write_is_never_read(spark):
     land_batches(df, root, "trade_bronze")
     landed = read_bronze(spark, root, "trade_bronze", schemas.TRADE_BRONZE)
     assert [r.batch_id for r in landed.collect()] == [7]
+
+
+def test_ingested_bronze_root_feeds_the_whole_pipeline(spark, sf_small):
+    from lapis import api
+    from lapis.plans.ingest_jobs import ingest_feeds, read_payloads
+    from lapis.sources.storage import read_table
+
+    bronze = new_work_root(spark, "test-bronze-root")
+    report = ingest_feeds(read_payloads(spark, sf_small), bronze)
+    landed = {r.feed: r.rows_landed for r in report.groupBy("feed").agg(F.sum("rows_landed").alias("rows_landed")).collect()}
+    cells = read_table(spark, sf_small, "bulletin_cells", schemas.BULLETIN_CELLS)
+    lines = api.stamp_lineage(api.flatten_bulletin_tables(cells).drop("batch_id"), "centrorochas")
+    api.append_bronze(lines, bronze, "bulletin_bronze", 1)
+    trade = api.scan_bronze(spark, bronze, "trade_bronze")
+    assert trade.count() == landed["comex"]
+    markets = read_table(spark, sf_small, "markets", schemas.MARKETS)
+    counts = {r.table_name: r.row_count for r in api.run_pipeline(spark, bronze, markets, new_work_root(spark, "t")).collect()}
+    assert counts["trade"] <= landed["comex"] and counts["reconciliation"] == 1 and counts["prices"] > 0
