@@ -54,18 +54,27 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
 def upsert(changed: DataFrame, root: str, name: str, keys: list[str]) -> None:
     """Replace the rows of ``keys`` present in ``changed`` and add new keys, as a new version.
 
-    Keys match null-safely, so a NULL product is a key like any other.
+    Keys match null-safely, so a NULL product is a key like any other. An empty micro-batch
+    writes nothing.
     """
     spark = changed.sparkSession
-    path = current_version(spark, root, name)
-    if path is None:
-        merged = changed
-    else:
-        current = spark.read.parquet(path)
-        cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(changed[k]) for k in keys])
-        kept = current.join(changed.select(*keys), cond, "left_anti")
-        merged = kept.unionByName(changed)
-    publish_table(merged.coalesce(max(1, spark.sparkContext.defaultParallelism)), root, name)
+    # The changed rows (keys one micro-batch touched) are read twice below; keeping them for the
+    # length of the upsert runs the micro-batch's stateful plan once.
+    changed = changed.cache()
+    try:
+        if changed.isEmpty():
+            return
+        path = current_version(spark, root, name)
+        if path is None:
+            merged = changed
+        else:
+            current = spark.read.parquet(path)
+            cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(changed[k]) for k in keys])
+            kept = current.join(changed.select(*keys), cond, "left_anti")
+            merged = kept.unionByName(changed)
+        publish_table(merged.coalesce(max(1, spark.sparkContext.defaultParallelism)), root, name)
+    finally:
+        changed.unpersist()
 
 
 def run_upserting_stream(

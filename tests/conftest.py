@@ -1,28 +1,13 @@
-"""Shared fixtures: one local Spark session, DuckDB over the same landed tables."""
+"""Shared fixtures: one local Spark session and the folders of landed test tables."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
+from landed import data_root
 from pyspark.sql import SparkSession
 
-LANDED_TABLES = (
-    "trade_bronze",
-    "fx_bronze",
-    "production_bronze",
-    "bulletin_bronze",
-    "bulletin_cells",
-    "landed_payloads",
-    "markets",
-)
-
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR, no default)."""
-    return os.environ["TEST_DATA_DIR"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -55,15 +40,3 @@ def sf_check() -> str:
 @pytest.fixture(scope="session")
 def sf_odd() -> str:
     return f"{data_root()}/odd"
-
-
-def duckdb_for(source_dir: str):
-    """A DuckDB connection with every landed table of ``source_dir`` as a view."""
-    import duckdb
-
-    con = duckdb.connect()
-    for t in LANDED_TABLES:
-        path = f"{source_dir}/{t}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

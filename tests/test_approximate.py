@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from conftest import duckdb_for
+from landed import duckdb_for
 
 from lapis.plans import dashboard_jobs, transform_jobs
 

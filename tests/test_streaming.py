@@ -8,7 +8,7 @@ import os
 import tempfile
 
 import duckdb
-from conftest import data_root
+from landed import data_root
 from rowcompare import assert_same_rows
 
 from lapis import schemas
