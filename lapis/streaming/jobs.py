@@ -147,32 +147,34 @@ def product_price_rows(state: DataFrame) -> DataFrame:
     return state.withColumn("price_m2", safe_divide(F.col("value_usd"), F.col("volume_m2")))
 
 
-def _stream_root(spark: SparkSession, label: str) -> tuple[str, str]:
-    root = new_work_root(spark, label)
+def _stream_root(spark: SparkSession, label: str, out_root: str | None) -> tuple[str, str]:
+    """Table root and checkpoint of a stream: a stable ``out_root`` resumes where it stopped;
+    without one, a fresh folder of the checkpoint root is used."""
+    root = out_root.rstrip("/") if out_root else new_work_root(spark, label)
     return root, f"{root}/_checkpoint"
 
 
 def stream_fx_monthly(spark: SparkSession, source_dir: str, file_glob: str = "fx_bronze*.parquet",
-                      recursive: bool = False) -> DataFrame:
+                      recursive: bool = False, out_root: str | None = None) -> DataFrame:
     """Monthly dollar rates maintained by a stream over the quote files landing in a folder."""
-    root, ck = _stream_root(spark, "stream-fx")
+    root, ck = _stream_root(spark, "stream-fx", out_root)
     quotes = read_stream(spark, source_dir, schemas.FX_BRONZE, file_glob, 1, recursive)
     return run_upserting_stream(fx_monthly_state(quotes), fx_monthly_rows, root, "fx_monthly", ["period"], ck)
 
 
 def stream_monthly_trade_totals(spark: SparkSession, source_dir: str, file_glob: str = "trade_bronze*.parquet",
-                                recursive: bool = False) -> DataFrame:
+                                recursive: bool = False, out_root: str | None = None) -> DataFrame:
     """Monthly totals of valid trade rows maintained by a stream over the trade files landing."""
-    root, ck = _stream_root(spark, "stream-trade")
+    root, ck = _stream_root(spark, "stream-trade", out_root)
     trade = read_stream(spark, source_dir, schemas.TRADE_BRONZE, file_glob, 1, recursive)
     out = run_upserting_stream(trade_monthly_state(trade), lambda d: d, root, "trade_monthly", ["period"], ck)
     return out.select("period", "raw_value_usd", "weight_kg", F.col("n_rows").cast("bigint"))
 
 
 def stream_product_prices(spark: SparkSession, source_dir: str, file_glob: str = "bulletin_bronze*.parquet",
-                          recursive: bool = False) -> DataFrame:
+                          recursive: bool = False, out_root: str | None = None) -> DataFrame:
     """Monthly product prices maintained by a stream over the bulletin files landing."""
-    root, ck = _stream_root(spark, "stream-prices")
+    root, ck = _stream_root(spark, "stream-prices", out_root)
     lines = read_stream(spark, source_dir, schemas.BULLETIN_BRONZE, file_glob, 1, recursive)
     out = run_upserting_stream(
         product_price_state(lines), product_price_rows, root, "prices", ["period", "product"], ck
@@ -288,9 +290,9 @@ def stream_trade_payload_batches(payload_stream: DataFrame, bronze_root: str, ch
 
 
 def stream_trade_payloads(spark: SparkSession, source_dir: str, file_glob: str = "landed_payloads*.parquet",
-                          recursive: bool = False) -> DataFrame:
+                          recursive: bool = False, out_root: str | None = None) -> DataFrame:
     """Bronze trade rows landed by a stream over the payload files landing in a folder."""
-    root, ck = _stream_root(spark, "stream-payloads")
+    root, ck = _stream_root(spark, "stream-payloads", out_root)
     stream = read_stream(spark, source_dir, schemas.LANDED_PAYLOADS, file_glob, 1, recursive)
     stream_trade_payload_batches(stream, f"{root}/bronze", ck)
     return read_bronze(spark, f"{root}/bronze", "trade_bronze", schemas.TRADE_BRONZE)

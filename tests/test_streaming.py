@@ -102,3 +102,29 @@ def test_trade_payload_stream_waits_for_lower_attempt(spark):
     assert sorted((r.batch_id, r.metricFOB) for r in batch.collect()) == sorted(
         (b, v) for b, vs in by_run.items() for v in vs)
     assert os.path.isdir(landing)
+
+
+def test_stream_resumes_from_its_checkpoint(spark):
+    src = f"{data_root()}/sf0.001"
+    landing = tempfile.mkdtemp(prefix="landing-resume-")
+    con = duckdb.connect()
+    batches = [r[0] for r in con.execute(
+        f"SELECT DISTINCT batch_id FROM read_parquet('{src}/trade_bronze.parquet') ORDER BY 1").fetchall()]
+    half = len(batches) // 2
+
+    def land(part):
+        for b in part:
+            con.execute(f"COPY (SELECT * FROM read_parquet('{src}/trade_bronze.parquet') WHERE batch_id = {b}) "
+                        f"TO '{landing}/trade_bronze-{b:06d}.parquet' (FORMAT parquet)")
+
+    root = new_work_root(spark, "test-stream-resume")
+    land(batches[:half])
+    first = S.stream_monthly_trade_totals(spark, landing, out_root=root)
+    n_first = first.agg({"n_rows": "sum"}).first()[0]
+    land(batches[half:])
+    second = S.stream_monthly_trade_totals(spark, landing, out_root=root)
+    expected = con.execute(
+        f"SELECT count(*) FROM read_parquet('{src}/trade_bronze.parquet') "
+        f"WHERE ncmCode IS NOT NULL AND metricFOB > 0 AND metricKG > 0").fetchone()[0]
+    assert 0 < n_first < expected
+    assert second.agg({"n_rows": "sum"}).first()[0] == expected
