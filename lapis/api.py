@@ -108,8 +108,7 @@ def append_bronze(df: DataFrame, root: str, name: str, batch_id: int) -> list[in
 
 def scan_bronze(spark: SparkSession, root: str, name: str, latest_only: bool = False) -> DataFrame:
     """Every landed batch of a bronze table (an absent table reads as empty)."""
-    schema = schemas.TABLES.get(name) or {"industry_bronze": schemas.INDUSTRY_BRONZE}[name]
-    return read_bronze(spark, root, name, schema, latest_only=latest_only)
+    return read_bronze(spark, root, name, schemas.TABLES[name], latest_only=latest_only)
 
 
 def run_pipeline(spark: SparkSession, bronze_root: str, markets: DataFrame, out_root: str) -> DataFrame:

@@ -108,6 +108,7 @@ TABLES = {
     "fx_bronze": FX_BRONZE,
     "production_bronze": PRODUCTION_BRONZE,
     "bulletin_bronze": BULLETIN_BRONZE,
+    "industry_bronze": INDUSTRY_BRONZE,
     "bulletin_cells": BULLETIN_CELLS,
     "landed_payloads": LANDED_PAYLOADS,
     "markets": MARKETS,
