@@ -1,8 +1,10 @@
 -- uses: appreciation
--- Monthly processed-to-raw mean price ratio.
-WITH a AS (
-  SELECT period, avg(CASE WHEN category = 'PROCESSED' THEN price_m2 END) AS processed_price,
-         avg(CASE WHEN category = 'RAW' THEN price_m2 END) AS raw_price
-  FROM appreciation GROUP BY period
+-- The mean price of either category in each month, side by side.
+WITH side AS (
+  SELECT period, category, avg(price_m2) AS price FROM appreciation GROUP BY ALL
 )
-SELECT period, processed_price, raw_price, round(processed_price / nullif(raw_price, 0), 2) AS ratio FROM a
+SELECT months.period, finished.price AS processed_price, rough.price AS raw_price,
+       round(finished.price / nullif(rough.price, 0), 2) AS ratio
+FROM (SELECT DISTINCT period FROM appreciation) AS months
+LEFT JOIN side AS finished ON finished.period IS NOT DISTINCT FROM months.period AND finished.category = 'PROCESSED'
+LEFT JOIN side AS rough ON rough.period IS NOT DISTINCT FROM months.period AND rough.category = 'RAW'
