@@ -1,7 +1,7 @@
 """Command line for the batch jobs, for ``spark-submit`` or ``python -m lapis``.
 
-    python -m lapis ingest    <landed_dir> <bronze_root>   land every payload feed, print the run report
-    python -m lapis transform <landed_dir> <marts_root>    publish silver, gold and metric tables
+    python -m lapis ingest    <landed_dir> <bronze_root>   land every feed, print the run report
+    python -m lapis transform <landed_dir | bronze_root> <marts_root>    publish silver, gold and metric tables
     python -m lapis query     <marts_root> <sql> [k=v ...] run ad hoc SQL over the published marts
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master, memory and
@@ -46,11 +46,11 @@ def main(argv: list[str] | None = None) -> int:
     ns = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"lapis-{ns.command}").getOrCreate()
-    from lapis.plans.ingest_jobs import ingest_feeds, read_payloads
+    from lapis.plans.ingest_jobs import ingest_folder
     from lapis.plans.pipeline import Pipeline, query_marts, run_transform_job
 
     if ns.command == "ingest":
-        ingest_feeds(read_payloads(spark, ns.landed_dir), ns.bronze_root).show(1000, truncate=False)
+        ingest_folder(spark, ns.landed_dir, ns.bronze_root).show(1000, truncate=False)
     elif ns.command == "transform":
         run_transform_job(Pipeline.from_source_dir(spark, ns.landed_dir), ns.marts_root).show(100, truncate=False)
     else:

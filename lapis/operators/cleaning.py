@@ -121,7 +121,7 @@ def _with_repair(raw: DataFrame, sigmas: float) -> DataFrame:
     joined = valid.join(stats, valid["ncmCode"] == stats["product_code"], "left")
     p = unit_price()
     is_outlier = F.coalesce(
-        F.col("sd_price").isNotNull() & ((p > F.col("upper_bound")) | (p < F.col("lower_bound"))),
+        (F.col("sd_price") > 0) & ((p > F.col("upper_bound")) | (p < F.col("lower_bound"))),
         F.lit(False),
     )
     return joined.withColumns(

@@ -1,13 +1,15 @@
-"""Dashboard jobs over a folder of landed tables, one per page figure.
+"""Dashboard jobs over a folder of published marts or of landed tables, one per page figure.
 
-Each job builds the marts it needs lazily (see :class:`lapis.plans.pipeline.Pipeline`) and
-returns the figure with the dashboard's default selection. Figures that the dashboard shows
+Each job reads the marts it needs, or builds them (see :class:`lapis.plans.pipeline.Pipeline`), and
+returns the figure for the given selection (``years``, ``countries``, ``products``; ``base_year``
+and ``target_year`` for comparisons) or the dashboard's default one. Figures that the dashboard shows
 per dimension or per size return every variant in one frame, tagged by a ``dim`` or ``n``
 column.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,32 +24,30 @@ from lapis.sources.storage import checkpoint_root
 CONCENTRATION_SIZES = (8, 12)
 
 
-def _pipeline(spark: SparkSession, source_dir: str) -> Pipeline:
-    return Pipeline.from_source_dir(spark, source_dir)
+def _price_pipeline(spark: SparkSession, folder: str) -> Pipeline:
+    return Pipeline.from_folder(spark, folder)
 
 
-def _scored_pipeline(spark: SparkSession, source_dir: str) -> Pipeline:
-    """Inputs of figures built on the vulnerability index.
+def _pipeline(spark: SparkSession, folder: str) -> Pipeline:
+    """Inputs of figures on exports.
 
-    The index reads the exports mart three times and these figures add scalar subqueries over
-    it, which Spark does not share with the main plan; the mart is materialised once instead.
+    A figure reads the exports mart several times (for its default selection too), so the mart is
+    built once if ``folder`` has landed tables, and not at all if it has published marts.
     """
-    return Pipeline.from_source_dir(spark, source_dir).materialize("exports")
+    return Pipeline.from_folder(spark, folder).materialize("exports")
 
 
-_price_pipeline = _pipeline
-
-
-def _default_slice(p: Pipeline) -> DataFrame:
-    return reports.slice_exports(p.exports)
+def _default_slice(p: Pipeline, **selection: Sequence) -> DataFrame:
+    """The exports of the chosen ``years``, ``countries`` and ``products``, else the default ones."""
+    return reports.slice_exports(p.exports, **selection)
 
 
 # ---- overview page -------------------------------------------------------------------------
 
 
-def slice_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+def slice_exports(spark: SparkSession, source_dir: str, **selection: Sequence) -> DataFrame:
     """Exports rows of the default overview slice."""
-    return _default_slice(_pipeline(spark, source_dir))
+    return _default_slice(_pipeline(spark, source_dir), **selection)
 
 
 def dimension_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,9 +55,9 @@ def dimension_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.dimension_values(_pipeline(spark, source_dir).exports)
 
 
-def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def overview_kpis(spark: SparkSession, source_dir: str, **selection: Sequence) -> DataFrame:
     """Headline figures of the default slice."""
-    return reports.overview_kpis(_default_slice(_pipeline(spark, source_dir)))
+    return reports.overview_kpis(_default_slice(_pipeline(spark, source_dir), **selection))
 
 
 def approx_overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,32 +65,32 @@ def approx_overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_overview_kpis(_pipeline(spark, source_dir).exports)
 
 
-def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, source_dir: str, **selection: Sequence) -> DataFrame:
     """Export value per month of the default slice."""
-    return reports.monthly_trend(_default_slice(_pipeline(spark, source_dir)))
+    return reports.monthly_trend(_default_slice(_pipeline(spark, source_dir), **selection))
 
 
-def top_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_countries(spark: SparkSession, source_dir: str, **selection: Sequence) -> DataFrame:
     """The ten largest destinations of the default slice."""
-    return reports.top_countries(_default_slice(_pipeline(spark, source_dir)))
+    return reports.top_countries(_default_slice(_pipeline(spark, source_dir), **selection))
 
 
-def product_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_mix(spark: SparkSession, source_dir: str, **selection: Sequence) -> DataFrame:
     """Value and share per product of the default slice."""
-    return reports.product_mix(_default_slice(_pipeline(spark, source_dir)))
+    return reports.product_mix(_default_slice(_pipeline(spark, source_dir), **selection))
 
 
-def state_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+def state_breakdown(spark: SparkSession, source_dir: str, **selection: Sequence) -> DataFrame:
     """Value per state of origin of the default slice, ranked."""
-    return reports.state_breakdown(_default_slice(_pipeline(spark, source_dir)))
+    return reports.state_breakdown(_default_slice(_pipeline(spark, source_dir), **selection))
 
 
-def top_country_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_country_heatmap(spark: SparkSession, source_dir: str, **selection: Sequence) -> DataFrame:
     """Calendar-month matrix of the eight largest destinations of the default slice."""
-    return reports.top_country_heatmap(_default_slice(_pipeline(spark, source_dir)))
+    return reports.top_country_heatmap(_default_slice(_pipeline(spark, source_dir), **selection))
 
 
-def dashboard_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+def dashboard_overview(spark: SparkSession, source_dir: str, **selection: Sequence) -> DataFrame:
     """Every overview figure of the default slice in one tidy frame, computed by one action.
 
     The slice is materialised once (checkpointed) and each figure reads it. Rows are
@@ -100,7 +100,7 @@ def dashboard_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     p = _pipeline(spark, source_dir)
     checkpoint_root(spark)
-    sliced = _default_slice(p).checkpoint(eager=True)
+    sliced = _default_slice(p, **selection).checkpoint(eager=True)
 
     def tidy(df: DataFrame, figure: str, key: str | None, metrics: list[str]) -> DataFrame:
         k = F.col(key).cast("string") if key else F.lit(None).cast("string")
@@ -127,29 +127,29 @@ def dashboard_overview(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- comparison page -----------------------------------------------------------------------
 
 
-def _compared(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.compare_years(_pipeline(spark, source_dir).exports)
+def _compared(spark: SparkSession, source_dir: str, **years: int) -> DataFrame:
+    return reports.compare_years(_pipeline(spark, source_dir).exports, **years)
 
 
-def compare_years(spark: SparkSession, source_dir: str) -> DataFrame:
+def compare_years(spark: SparkSession, source_dir: str, **years: int) -> DataFrame:
     """The two latest years side by side for every destination, product, state and month."""
-    return _compared(spark, source_dir)
+    return _compared(spark, source_dir, **years)
 
 
-def comparison_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def comparison_totals(spark: SparkSession, source_dir: str, **years: int) -> DataFrame:
     """Totals of the two compared years and their change."""
     p = _pipeline(spark, source_dir)
-    return reports.comparison_totals(reports.compare_years(p.exports, dims=("country",)))
+    return reports.comparison_totals(reports.compare_years(p.exports, dims=("country",), **years))
 
 
-def comparison_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
+def comparison_leaders(spark: SparkSession, source_dir: str, **years: int) -> DataFrame:
     """Per dimension, the ten greatest target-year values."""
-    return reports.comparison_leaders(_compared(spark, source_dir))
+    return reports.comparison_leaders(_compared(spark, source_dir, **years))
 
 
-def comparison_laggards(spark: SparkSession, source_dir: str) -> DataFrame:
+def comparison_laggards(spark: SparkSession, source_dir: str, **years: int) -> DataFrame:
     """Per dimension, the fifteen lowest percent changes, flagged when falling."""
-    return reports.comparison_laggards(_compared(spark, source_dir))
+    return reports.comparison_laggards(_compared(spark, source_dir, **years))
 
 
 # ---- vulnerability and radar pages -----------------------------------------------------------
@@ -157,19 +157,19 @@ def comparison_laggards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_index_delta(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest vulnerability score and its change from the previous year."""
-    return reports.latest_index_delta(_scored_pipeline(spark, source_dir).vulnerability)
+    return reports.latest_index_delta(_pipeline(spark, source_dir).vulnerability)
 
 
 def destination_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Leading destinations of the latest scored year, for the groups of 8 and 12."""
-    p = _scored_pipeline(spark, source_dir)
+    p = _pipeline(spark, source_dir)
     parts = [reports.destination_concentration(p.ranking, p.vulnerability, n) for n in CONCENTRATION_SIZES]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-row text summary of the latest year."""
-    p = _scored_pipeline(spark, source_dir)
+    p = _pipeline(spark, source_dir)
     return reports.executive_summary(p.annual_totals, p.vulnerability, p.ranking)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapis import schemas
 from lapis.operators import cleaning, marts, metrics, quality
-from lapis.sources.storage import checkpoint_root, exists, publish_table, read_bronze, read_published, read_table, read_version
+from lapis.sources.storage import exists, new_work_root, publish_table, read_bronze, read_published, read_table, read_version
 
 BRONZE_TABLES = ("trade_bronze", "fx_bronze", "production_bronze", "bulletin_bronze")
 
@@ -38,25 +38,26 @@ class Pipeline:
     bulletin_bronze: DataFrame
     markets: DataFrame
     raw_keywords: tuple[str, ...] = field(default=metrics.RAW_PRODUCT_KEYWORDS)
+    published: frozenset[str] = frozenset()
 
     # ---- construction -------------------------------------------------------------------
 
     @classmethod
     def from_source_dir(cls, spark: SparkSession, source_dir: str, latest_only: bool = False) -> Pipeline:
-        """Inputs stored as ``<source_dir>/<table>.parquet`` files (batch id as a column).
+        """Inputs stored as ``<source_dir>/<table>.parquet`` files (batch id as a column), or
+        landed there by the ingest as folders of batches.
 
         With ``latest_only`` each bronze table contributes only its most recently landed batch,
         so re-landed history is not counted twice.
         """
         src = source_dir.rstrip("/")
-        missing = [t for t in ("trade_bronze",) if not exists(spark, f"{src}/{t}.parquet")]
-        if missing:
+        if not any(exists(spark, f"{src}/trade_bronze{end}") for end in (".parquet", "")):
             raise MissingInput(f"no landed trade table under {src}")
 
         def read(name: str) -> DataFrame:
             path = f"{src}/{name}.parquet"
             if not exists(spark, path):
-                return spark.createDataFrame([], schemas.TABLES[name])
+                return read_bronze(spark, src, name, schemas.TABLES[name], latest_only=latest_only)
             df = read_table(spark, src, name, schemas.TABLES[name])
             return quality.latest_batch(df) if latest_only and name in BRONZE_TABLES else df
 
@@ -81,15 +82,29 @@ class Pipeline:
         return cls(spark, read("trade_bronze"), read("fx_bronze"), read("production_bronze"),
                    read("bulletin_bronze"), markets)
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> Pipeline:
+        """The marts that a transform published under ``folder``, or else its landed tables."""
+        marts_there = published_marts(spark, folder)
+        if not marts_there:
+            return cls.from_source_dir(spark, folder)
+        empty = (spark.createDataFrame([], schemas.TABLES[t]) for t in (*BRONZE_TABLES, "markets"))
+        p = cls(spark, *empty, published=frozenset(marts_there))
+        p.__dict__.update(marts_there)
+        return p
+
     def materialize(self, *names: str) -> Pipeline:
-        """Checkpoint the named tables once, for jobs that read them several times.
+        """Write the named tables once as Parquet, for jobs that read them several times.
 
-        The checkpoint goes to the shared checkpoint folder, so later reads neither recompute
-        the chain nor depend on executors that may be lost.
+        They go to the shared checkpoint folder, so later reads take only the columns and years they
+        need and do not depend on executors that may be lost. Tables read from published marts stay
+        as they are.
         """
-        checkpoint_root(self.spark)
         for name in names:
-            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+            if name not in self.published:
+                df = getattr(self, name)
+                path = publish_table(df, new_work_root(self.spark, "marts"), name, PARTITIONING.get(name))
+                self.__dict__[name] = read_version(self.spark, path, df.schema)
         return self
 
     # ---- silver ---------------------------------------------------------------------------

@@ -136,25 +136,25 @@ def export_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def compute_vulnerability_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly vulnerability score and risk level (the exports mart is materialised once)."""
-    p = Pipeline.from_source_dir(spark, source_dir).materialize("exports")
+    p = Pipeline.from_source_dir(spark, source_dir).materialize("exports").materialize("exports")
     return _publish(spark, p.vulnerability, "vulnerability")
 
 
 def latest_presence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export value per destination name in the latest year of the mart."""
-    p = Pipeline.from_source_dir(spark, source_dir)
+    p = Pipeline.from_source_dir(spark, source_dir).materialize("exports")
     return _publish(spark, p.presence, "presence")
 
 
 def compute_opportunity_radar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Target markets matched to destinations, scored and classified by exploration."""
-    p = Pipeline.from_source_dir(spark, source_dir)
+    p = Pipeline.from_source_dir(spark, source_dir).materialize("exports")
     return _publish(spark, p.opportunities, "opportunities")
 
 
 def market_potential(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each scored market's reachable potential beside current presence, and the gap."""
-    p = Pipeline.from_source_dir(spark, source_dir)
+    p = Pipeline.from_source_dir(spark, source_dir).materialize("exports")
     from lapis.operators.metrics import market_potential as potential
 
     return potential(p.opportunities)
@@ -184,13 +184,13 @@ def reconcile_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def destination_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Destination codes written with more than one name in silver trade."""
     p = Pipeline.from_source_dir(spark, source_dir)
-    return quality.destination_name_variants(p.trade)
+    return quality.destination_name_variants(cleaning.normalize_trade(p.trade_bronze))
 
 
 def fx_fallback_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trade months without a usable monthly rate and the fallback rate they use."""
     p = Pipeline.from_source_dir(spark, source_dir)
-    return quality.fx_fallback_months(p.trade, p.fx_monthly)
+    return quality.fx_fallback_months(cleaning.normalize_trade(p.trade_bronze), p.fx_monthly)
 
 
 def scan_latest_batches(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,7 +45,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
     if not path:
-        # Only for local sessions without a configured folder; the context keeps it below.
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+        # The context keeps the folder below.
         path = tempfile.mkdtemp(prefix="lapis-checkpoints-")
     # DataFrame.checkpoint needs the context to know the folder too.
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
@@ -103,16 +105,12 @@ def _rename(spark: SparkSession, src: str, dst: str) -> bool:
 # --------------------------------------------------------------------------------------------
 
 
-def _committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
-    names = sorted(n for n in list_dirs(spark, table_dir) if n.startswith(VERSION_PREFIX))
-    return [n for n in names if exists(spark, f"{table_dir}/{n}/{SUCCESS_MARKER}")]
-
-
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the newest committed version of a published table, or None."""
     table_dir = f"{root}/{name}"
-    versions = _committed_versions(spark, table_dir)
-    return f"{table_dir}/{versions[-1]}" if versions else None
+    names = sorted((n for n in list_dirs(spark, table_dir) if n.startswith(VERSION_PREFIX)), reverse=True)
+    committed = (n for n in names if exists(spark, f"{table_dir}/{n}/{SUCCESS_MARKER}"))
+    return next((f"{table_dir}/{n}" for n in committed), None)
 
 
 def publish_table(

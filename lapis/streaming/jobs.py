@@ -155,27 +155,30 @@ def _stream_root(spark: SparkSession, label: str, out_root: str | None) -> tuple
 
 
 def stream_fx_monthly(spark: SparkSession, source_dir: str, file_glob: str = "fx_bronze*.parquet",
-                      recursive: bool = False, out_root: str | None = None) -> DataFrame:
+                      recursive: bool = False, out_root: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly dollar rates maintained by a stream over the quote files landing in a folder."""
     root, ck = _stream_root(spark, "stream-fx", out_root)
-    quotes = read_stream(spark, source_dir, schemas.FX_BRONZE, file_glob, 1, recursive)
+    quotes = read_stream(spark, source_dir, schemas.FX_BRONZE, file_glob, max_files_per_trigger, recursive)
     return run_upserting_stream(fx_monthly_state(quotes), fx_monthly_rows, root, "fx_monthly", ["period"], ck)
 
 
 def stream_monthly_trade_totals(spark: SparkSession, source_dir: str, file_glob: str = "trade_bronze*.parquet",
-                                recursive: bool = False, out_root: str | None = None) -> DataFrame:
+                                recursive: bool = False, out_root: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly totals of valid trade rows maintained by a stream over the trade files landing."""
     root, ck = _stream_root(spark, "stream-trade", out_root)
-    trade = read_stream(spark, source_dir, schemas.TRADE_BRONZE, file_glob, 1, recursive)
+    trade = read_stream(spark, source_dir, schemas.TRADE_BRONZE, file_glob, max_files_per_trigger, recursive)
     out = run_upserting_stream(trade_monthly_state(trade), lambda d: d, root, "trade_monthly", ["period"], ck)
     return out.select("period", "raw_value_usd", "weight_kg", F.col("n_rows").cast("bigint"))
 
 
 def stream_product_prices(spark: SparkSession, source_dir: str, file_glob: str = "bulletin_bronze*.parquet",
-                          recursive: bool = False, out_root: str | None = None) -> DataFrame:
+                          recursive: bool = False, out_root: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly product prices maintained by a stream over the bulletin files landing."""
     root, ck = _stream_root(spark, "stream-prices", out_root)
-    lines = read_stream(spark, source_dir, schemas.BULLETIN_BRONZE, file_glob, 1, recursive)
+    lines = read_stream(spark, source_dir, schemas.BULLETIN_BRONZE, file_glob, max_files_per_trigger, recursive)
     out = run_upserting_stream(
         product_price_state(lines), product_price_rows, root, "prices", ["period", "product"], ck
     )
@@ -224,28 +227,19 @@ def _settled(per_run: DataFrame) -> DataFrame:
     return per_run.filter(F.col("best").isNotNull() & (lower_failed == F.col("best") - 1))
 
 
-def _land_runs(spark: SparkSession, state_root: str, observations: DataFrame, runs: DataFrame,
-               bronze_root: str) -> None:
-    """Decode and land the chosen attempt of each run in ``runs`` that is not yet in bronze.
+def _rows_of_runs(spark: SparkSession, state_root: str, observations: DataFrame, runs: DataFrame,
+                  bronze_root: str) -> DataFrame:
+    """Decoded rows of the chosen attempt of each run in ``runs`` that is not yet in bronze.
 
-    The chosen attempts' epochs are looked up in the light attempt log, so only those epochs of
-    the candidate bodies are read.
+    Every payload of the attempt counts. Only the epochs that hold one are read.
     """
-    done = landed_batches(spark, bronze_root, "trade_bronze")
-    if done:
-        landed = spark.createDataFrame([(b,) for b in done], "run_id bigint")
-        runs = runs.join(landed, "run_id", "left_anti")
-    chosen = observations.filter(F.col("accepted")).join(
+    done = spark.createDataFrame([(b,) for b in landed_batches(spark, bronze_root, "trade_bronze")], "run_id bigint")
+    chosen = observations.filter("accepted").join(
         runs.select("run_id", F.col("best").alias("attempt")), ["run_id", "attempt"], "left_semi"
-    ).select("run_id", "attempt", "epoch").dropDuplicates(["run_id", "attempt"])
-    epochs = [r.epoch for r in chosen.select("epoch").distinct().collect()]
-    if not epochs:
-        return
-    bodies = read_bronze(spark, state_root, CANDIDATES, _CANDIDATE_SCHEMA, batch_col="epoch").filter(
-        F.col("epoch").isin(epochs)
-    )
-    picked = bodies.join(chosen, ["run_id", "attempt", "epoch"], "left_semi").dropDuplicates(["run_id", "attempt"])
-    land_batches(P.decode_envelope_json(picked.withColumn("feed", F.lit(P.TRADE_FEED))), bronze_root, "trade_bronze")
+    ).join(done, "run_id", "left_anti")
+    bodies = read_bronze(spark, state_root, CANDIDATES, _CANDIDATE_SCHEMA, batch_col="epoch")
+    picked = bodies.join(chosen.select("epoch", "run_id", "attempt"), ["epoch", "run_id", "attempt"], "left_semi")
+    return P.decode_envelope_json(picked.withColumn("feed", F.lit(P.TRADE_FEED)))
 
 
 def stream_trade_payload_batches(payload_stream: DataFrame, bronze_root: str, checkpoint: str) -> None:
@@ -253,9 +247,8 @@ def stream_trade_payload_batches(payload_stream: DataFrame, bronze_root: str, ch
 
     Each micro-batch records the trade attempts it saw and the bodies of the usable ones (one
     all-or-nothing batch per epoch, so a replayed epoch is not recorded twice), then re-decides
-    only the runs it touched and lands those that became settled. When the available input is
-    consumed, runs still waiting for a lower attempt that never arrived land their lowest usable
-    attempt, as a batch ingest of the same payloads would.
+    only the runs it touched and lands those that became settled. Runs that still wait for a lower
+    attempt do not land; :func:`read_trade_stream` adds what they have so far.
     """
     spark = payload_stream.sparkSession
     state_root = f"{checkpoint}/state"
@@ -275,7 +268,8 @@ def stream_trade_payload_batches(payload_stream: DataFrame, bronze_root: str, ch
         obs = read_bronze(spark, state_root, OBSERVATIONS, _OBS_SCHEMA, batch_col="epoch")
         touched = obs.filter(F.col("epoch") == epoch_id).select("run_id").distinct()
         relevant = obs.join(touched, "run_id", "left_semi")
-        _land_runs(spark, state_root, relevant, _settled(_best_attempts(relevant)), bronze_root)
+        rows = _rows_of_runs(spark, state_root, relevant, _settled(_best_attempts(relevant)), bronze_root)
+        land_batches(rows, bronze_root, "trade_bronze")
 
     query = (
         payload_stream.writeStream.foreachBatch(write)
@@ -284,15 +278,26 @@ def stream_trade_payload_batches(payload_stream: DataFrame, bronze_root: str, ch
         .start()
     )
     query.awaitTermination()
+
+
+def read_trade_stream(spark: SparkSession, bronze_root: str, checkpoint: str) -> DataFrame:
+    """Trade rows of all runs seen by the stream, as a batch ingest of the same payloads gives them.
+
+    Settled runs are read from bronze. A run that waits for a lower attempt shows its lowest usable
+    one, which a lower attempt replaces when it arrives.
+    """
+    state_root = f"{checkpoint}/state"
     obs = read_bronze(spark, state_root, OBSERVATIONS, _OBS_SCHEMA, batch_col="epoch")
-    remaining = _best_attempts(obs).filter(F.col("best").isNotNull())
-    _land_runs(spark, state_root, obs, remaining, bronze_root)
+    waiting = _rows_of_runs(spark, state_root, obs, _best_attempts(obs).filter("best is not null"), bronze_root)
+    landed = read_bronze(spark, bronze_root, "trade_bronze", schemas.TRADE_BRONZE)
+    return landed.unionByName(waiting.select(*landed.columns))
 
 
 def stream_trade_payloads(spark: SparkSession, source_dir: str, file_glob: str = "landed_payloads*.parquet",
-                          recursive: bool = False, out_root: str | None = None) -> DataFrame:
+                          recursive: bool = False, out_root: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Bronze trade rows landed by a stream over the payload files landing in a folder."""
     root, ck = _stream_root(spark, "stream-payloads", out_root)
-    stream = read_stream(spark, source_dir, schemas.LANDED_PAYLOADS, file_glob, 1, recursive)
+    stream = read_stream(spark, source_dir, schemas.LANDED_PAYLOADS, file_glob, max_files_per_trigger, recursive)
     stream_trade_payload_batches(stream, f"{root}/bronze", ck)
-    return read_bronze(spark, f"{root}/bronze", "trade_bronze", schemas.TRADE_BRONZE)
+    return read_trade_stream(spark, f"{root}/bronze", ck)

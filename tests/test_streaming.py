@@ -14,7 +14,7 @@ from rowcompare import assert_same_rows
 from lapis import schemas
 from lapis.operators import cleaning, marts
 from lapis.sources import payloads as P
-from lapis.sources.storage import new_work_root, read_bronze
+from lapis.sources.storage import landed_batches, new_work_root
 from lapis.streaming import jobs as S
 
 
@@ -92,7 +92,8 @@ def test_trade_payload_stream_waits_for_lower_attempt(spark):
     root = new_work_root(spark, "test-stream-payloads")
     stream = S.read_stream(spark, landing, schemas.LANDED_PAYLOADS, "landed_payloads*.parquet", 1)
     S.stream_trade_payload_batches(stream, f"{root}/bronze", f"{root}/_ck")
-    got = read_bronze(spark, f"{root}/bronze", "trade_bronze", schemas.TRADE_BRONZE)
+    assert landed_batches(spark, f"{root}/bronze", "trade_bronze") == [1, 2]
+    got = S.read_trade_stream(spark, f"{root}/bronze", f"{root}/_ck")
     by_run = {}
     for r in got.collect():
         by_run.setdefault(r.batch_id, []).append(r.metricFOB)
@@ -104,6 +105,18 @@ def test_trade_payload_stream_waits_for_lower_attempt(spark):
     assert os.path.isdir(landing)
 
 
+def test_lower_attempt_wins_after_a_resume(spark):
+    """Made-up payloads: attempt 2 arrives in the first run of the stream, attempt 1 in the second."""
+    t = dt.datetime(2024, 1, 1)
+    body = lambda v: json.dumps({"data": {"list": [{"year": 2024, "month": 1, "ncmCode": "68021000", "metricFOB": v, "metricKG": 1}]}})
+    landing, root = tempfile.mkdtemp(prefix="landing-late-"), new_work_root(spark, "test-stream-late")
+    values = lambda: sorted(r.metricFOB for r in S.stream_trade_payloads(spark, landing, out_root=root).collect())
+    _payload_file(spark, landing, "landed_payloads-0", [(1, 1, "comex", 2, 200, t, body(222))])
+    assert values() == [222]
+    _payload_file(spark, landing, "landed_payloads-1", [(2, 1, "comex", 1, 200, t, body(111)), (3, 1, "comex", 1, 200, t, body(112))])
+    assert values() == [111, 112]
+
+
 def test_stream_resumes_from_its_checkpoint(spark):
     src = f"{data_root()}/sf0.001"
     landing = tempfile.mkdtemp(prefix="landing-resume-")
