@@ -29,7 +29,7 @@ _CHUNK = regex.compile(r" ?\S+|\s+(?!\S)|\s")
 _SPLIT = regex.compile(SPLIT)
 
 #: Tokens of some of the chunks met last are kept: this many, twice. Words merged together.
-CHUNKS_KEPT = 250_000
+CHUNKS_KEPT = 120_000
 WORDS_AT_ONCE = 5000
 
 

@@ -23,7 +23,7 @@ from lapis.llm.text import map_texts, mix
 UNDETERMINED = "und"
 LONGEST_PIECE = 16
 #: Scores of this many words are kept in a task.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 150_000
 WORDS_AT_ONCE = 2000
 
 #: Longer runs of letters are cut into words of this many. Such words have at most 65 bytes, so
