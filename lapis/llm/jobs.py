@@ -101,8 +101,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     revisit = F.col("type") == "revisit"
     return warc.assemble_captures(warc.read_records(spark, archive)).select(
         page(F.col("metadata")).alias("page_id"),
-        F.when(revisit, F.col("revisits.size")).otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
-        F.when(revisit, F.regexp_replace("digest", "^sha1:", "")).otherwise(F.sha1("payload")).alias("payload_digest"),
+        F.when(revisit, F.col("revisits.size")).otherwise(F.col("size")).alias("payload_bytes"),
+        F.when(revisit, F.regexp_replace("digest", "^sha1:", "")).otherwise(F.col("sha1")).alias("payload_digest"),
         F.col("type").alias("record_type"), page(F.col("revisits.metadata")).alias("refers_to"),
     )
 

@@ -101,7 +101,11 @@ def parse_records(data: bytes) -> Iterator[tuple]:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the gzipped archives under ``path``, one row each."""
+    """All records of the gzipped archives under ``path``, one row each.
+
+    ``size`` and ``sha1`` are those of the payload as read, so that later steps which need no more of
+    it do not move it.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch["content"]:
@@ -110,7 +114,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, _RECORD.values(), strict=True)], names=list(_RECORD))
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
-    return files.mapInArrow(run, ", ".join(f"{n} {'binary' if n == 'payload' else 'string'}" for n in _RECORD))
+    records = files.mapInArrow(run, ", ".join(f"{n} {'binary' if n == 'payload' else 'string'}" for n in _RECORD))
+    return records.withColumns({"size": F.octet_length("payload").cast("long"), "sha1": F.sha1("payload")})
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -126,12 +131,12 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
     fields = F.str_to_map(F.regexp_replace("fields", r"\r\n$", ""), F.lit("\r\n"), F.lit(": "))
     captures = records.filter(F.col("type").isin("response", "revisit")).join(beside, "record_id", "left").select(
-        "record_id", "uri", "type", "digest", "refers_to", "payload", "request", fields.alias("metadata"),
-    )
-    first = captures.filter("type = 'response'").groupBy(F.col("record_id").alias("refers_to")).agg(
-        F.max(F.struct(F.octet_length("payload").alias("size"), F.to_json("metadata").alias("metadata"))).alias("revisits"),
+        "record_id", "uri", "type", "digest", "refers_to", "payload", "size", "sha1", "request", fields.alias("metadata"),
     )
-    referred = captures.filter("refers_to is not null").select("refers_to").distinct()
-    return captures.join(first.join(referred, "refers_to"), "refers_to", "left").withColumn(
-        "revisits", F.when(F.col("revisits").isNotNull(), F.struct("revisits.size", F.from_json("revisits.metadata", "map<string,string>").alias("metadata"))),
+    first = captures.filter("type = 'response'").groupBy(F.col("record_id").alias("_first")).agg(
+        F.max(F.struct("size", F.to_json("metadata").alias("metadata"))).alias("revisits"),
     )
+    # Responses join by their own id, not all by null.
+    revisits = F.struct("revisits.size", F.from_json("revisits.metadata", "map<string,string>").alias("metadata"))
+    captures = captures.withColumn("_first", F.coalesce("refers_to", "record_id")).join(first, "_first", "left").drop("_first")
+    return captures.withColumn("revisits", F.when((F.col("type") == "revisit") & F.col("revisits").isNotNull(), revisits))
