@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapis.llm.text import stored
+from lapis.llm.text import spread, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -22,10 +22,10 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("root")).select("a", F.least("a", "root").alias("root"))
-        large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        large = both.join(spread(least), "a").filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
         large = large.distinct()
         least = large.groupBy("a").agg(F.min("b").alias("root"))
-        small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("root").alias("b"))
+        small = large.join(spread(least), "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("root").alias("b"))
         links = stored(small.filter("a != b").distinct(), "links")
         before, state = state, _state(links)
         if state == before:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapis.llm.components import components
-from lapis.llm.text import SpanHash, content_key, distinct_texts, map_texts, mix, stored, words
+from lapis.llm.text import SpanHash, content_key, distinct_texts, map_texts, mix, spread, stored, words
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -128,13 +128,13 @@ def similar_texts(documents: DataFrame, similarity: float = SIMILARITY, recall:
     found = stored(_signatures(documents, prefix_length(similarity, recall)), "signatures")
     nodes = found.select("content", F.explode("nodes").alias("node"))
     shared = nodes.groupBy("node").agg(F.min("content").alias("least"), F.max("content").alias("most")).filter("least != most")
-    candidates = nodes.join(shared, "node").select(F.col("content").alias("a"), F.col("least").alias("b"))
+    candidates = nodes.join(spread(shared), "node").select(F.col("content").alias("a"), F.col("least").alias("b"))
     clusters = components(candidates)
     clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("content", "cluster")
     clusters = clusters.join(found.select("content", "size").distinct(), "content")
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.sum("size") / SHINGLES_AT_ONCE).cast("int").alias("blocks"))
     members = (
-        clusters.join(blocks, "cluster")
+        clusters.join(spread(blocks), "cluster")
         .withColumn("block", F.pmod(F.xxhash64("content"), "blocks").cast("int"))
         .join(distinct_texts(documents), "content")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -167,7 +167,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     )
     texts = stored(texts, "texts")
     classes = texts.groupBy("root").agg(F.min("least").alias("class_id"))
-    return rows.join(texts.join(classes, "root"), "content").select("doc_id", "class_id", "n_links", "n_copies")
+    return rows.join(texts.join(spread(classes), "root"), "content").select("doc_id", "class_id", "n_links", "n_copies")
 
 
 def keep_one_of_each(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -181,5 +181,5 @@ def keep_one_of_each(documents: DataFrame, similarity: float = SIMILARITY) -> Da
     ids = documents.groupBy(content_key(F.col("text")).alias("content")).agg(F.min("doc_id").alias("least"))
     linked = similar_texts(documents, similarity).join(ids, "content")
     best = linked.groupBy("root").agg(F.min(F.struct("least", "content")).alias("best"))
-    dropped = linked.join(best, "root").filter("content != best.content").select(F.col("content").alias("_content"))
+    dropped = linked.join(spread(best), "root").filter("content != best.content").select(F.col("content").alias("_content"))
     return first.join(dropped, "_content", "left_anti").select("_row.*").select(*columns)

@@ -8,7 +8,8 @@ left are suffixes that start at repeated anchors in differing surroundings. Thos
 write sorted runs in which each suffix leaves out what it shares with the one before, and runs are
 merged by loser trees that compare strings only beyond the prefix they are known to share. The
 common prefixes of neighbours, with the common endings of what stands before them, tell which
-windows occur again.
+windows occur again. An anchor with more suffixes than one task should take (a passage that very many
+texts quote) is not merged: the windows around it are counted by their hashes, in any number of tasks.
 """
 
 from __future__ import annotations
@@ -19,18 +20,18 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapis.llm.text import SpanHash, content_key, distinct_texts, map_texts, stored
+from lapis.llm.text import SpanHash, content_key, distinct_texts, map_texts, spread, stored
 
 LENGTH = 400
 
 #: Bytes of a text looked at together; longer texts are taken in overlapping pieces.
 PIECE = 1 << 23
 
-#: Suffixes merged in one task.
+#: Suffixes merged in one task, and the most with one anchor.
 SUFFIXES_AT_ONCE = 20_000
 
 _FRAME = {"start": pa.int64(), "windows": pa.int32(), "before": pa.int32(), "anchor": pa.int64(), "frame": pa.int64()}
@@ -211,6 +212,33 @@ def _runs(length: int, parts: int):
     return run
 
 
+def _window_hashes(length: int):
+    """For each given place of a text, the hashes of all windows there."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, places in zip(batch["text"].to_pylist(), batch["places"].to_pylist(), strict=True):
+                data = text.encode("utf-8", "replace")
+                found = [SpanHash(data[p["start"] : p["start"] + p["windows"] - 1 + length]).every(length).view(np.int64) for p in places]
+                yield pa.RecordBatch.from_pydict({
+                    "anchor": pa.array([p["anchor"] for p in places], pa.int64()), "frame": pa.array([p["frame"] for p in places], pa.int64()),
+                    "windows": pa.array(found, pa.list_(pa.int64())),
+                })
+
+    return run
+
+
+def _counted(texts: DataFrame, length: int) -> DataFrame:
+    """Spans of repeated bytes by anchor and frame, as ``_merge`` gives them, for crowded anchors."""
+    hashes = stored(texts.mapInArrow(_window_hashes(length), "anchor long, frame long, windows array<long>"), "windows")
+    windows = hashes.select("anchor", "frame", F.posexplode("windows").alias("at", "window"))
+    again = windows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
+    run = F.col("at") - F.row_number().over(Window.partitionBy("anchor", "frame").orderBy("at"))
+    return (
+        windows.join(spread(again), "window").withColumn("run", run).groupBy("anchor", "frame", "run")
+        .agg(F.min("at").cast("long").alias("begin"), (F.max("at") + length).cast("long").alias("end")).drop("run")
+    )
+
+
 def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """``content`` (a text's key) with ``spans`` of bytes inside windows that occur more than once.
 
@@ -232,15 +260,22 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     every = stored(map_texts(long, [key], F.col("text"), {"frames": (kind, pa.list_(pa.struct(list(_FRAME.items()))))}, start), "frames")
     every = every.select("content", F.inline("frames"))
     common = every.groupBy("anchor").count().filter("count > 1").select("anchor")
-    every = stored(every.join(common, "anchor"), "repeated")
+    every = stored(every.join(spread(common), "anchor"), "repeated")
     place = F.struct("content", "start", "windows", "before")
     kinds = every.groupBy("anchor", "frame").agg(F.count("*").alias("n"), F.min(place).alias("place"))
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("anchor")
-    places = stored(kinds.join(mixed, "anchor").select("anchor", "frame", "place.*"), "places")
-    parts = max(1, -(-places.count() // SUFFIXES_AT_ONCE))
-    wanted = places.groupBy("content").agg(F.collect_list(F.struct("anchor", "frame", "start", "windows", "before")).alias("places"))
-    runs = distinct_texts(long).join(wanted, "content").select("text", "places").mapInArrow(_runs(length, parts), "part int, run binary")
+    mixed = kinds.groupBy("anchor").agg((F.count("*") > SUFFIXES_AT_ONCE).alias("crowded"), F.count("*").alias("kinds")).filter("kinds > 1").drop("kinds")
+    places = stored(kinds.join(spread(mixed), "anchor").select("anchor", "crowded", "frame", "place.*"), "places")
+    parts = max(1, -(-places.filter("not crowded").count() // SUFFIXES_AT_ONCE))
+
+    def texts(which: str) -> DataFrame:
+        place = F.struct("anchor", "frame", "start", "windows", "before")
+        wanted = places.filter(which).groupBy("content").agg(F.collect_list(place).alias("places"))
+        return distinct_texts(long).join(wanted, "content").select("text", "places")
+
+    runs = texts("not crowded").mapInArrow(_runs(length, parts), "part int, run binary")
     partly = runs.groupBy("part").applyInArrow(lambda table: _merge(table, length), "anchor long, frame long, begin long, end long")
+    if places.filter("crowded").limit(1).count():
+        partly = partly.union(_counted(texts("crowded"), length))
     whole = kinds.filter("n > 1").select("anchor", "frame", F.lit(0).cast("long").alias("begin"), (F.col("place.windows") - 1 + length).cast("long").alias("end"))
     found = every.join(partly.union(whole), ["anchor", "frame"])
     span = F.struct((F.col("start") + F.col("begin")).alias("start"), (F.col("start") + F.col("end")).alias("end"))
@@ -267,7 +302,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, keep: tuple[str,
     documents, is removed; overlaps count and strings are judged on the texts as given.
     ``n_removed`` are the bytes, ``n_spans`` the runs removed. Null and empty texts keep no bytes.
     """
-    spans = repeated_spans(documents, length).withColumnRenamed("content", "_content")
+    spans = spread(repeated_spans(documents, length)).withColumnRenamed("content", "_content")
     rows = documents.select(*keep, F.col("text").alias("_body"), content_key(F.col("text")).alias("_content")).join(spans, "_content", "left")
     fields = {"kept": (T.BinaryType(), pa.binary()), "n_removed": (T.LongType(), pa.int64()), "n_spans": (T.LongType(), pa.int64())}
     return map_texts(rows, keep, F.col("_body"), fields, lambda: lambda texts, spans: list(zip(*map(_cut, texts, spans), strict=True)), more=(F.col("spans"),))

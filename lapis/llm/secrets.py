@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapis.llm.text import content_key, distinct_texts, merge_spans, stored
+from lapis.llm.text import content_key, distinct_texts, merge_spans, spread, stored
 from lapis.sources.storage import exists
 
 
@@ -108,7 +108,7 @@ def scan_texts(documents: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULE
         F.filter(F.array_distinct(F.flatten(F.collect_list("findings"))), lambda f: F.array_contains(versions, f["version"])),
         lambda f: F.struct(f["start"].alias("start"), place[f["version"]].alias("place"), f["kind"].alias("kind"), f["end"].alias("end")),
     )
-    return known().filter(F.size("findings") > 0).groupBy("content").agg(F.array_sort(current).alias("findings")).filter(F.size("findings") > 0)
+    return spread(known().filter(F.size("findings") > 0).groupBy("content").agg(F.array_sort(current).alias("findings")).filter(F.size("findings") > 0))
 
 
 def find_secrets(documents: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -45,6 +45,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df``, just aggregated by a key that it is joined by next, dealt over all tasks once more.
+
+    Otherwise the join takes over the aggregate's partitions, and Spark cannot split the other side's
+    rows where very many have the same key.
+    """
+    return df.hint("rebalance")
+
+
 def in_fold(doc_id: Column, folds: int = 5) -> Column:
     """Whether a row belongs to the held-out fold: the CRC-32 of its id leaves no remainder.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapis.llm.text import content_key, distinct_texts, map_texts
+from lapis.llm.text import content_key, distinct_texts, map_texts, spread
 from lapis.sources.storage import exists
 
 CACHE_SCHEMA = "tokenizer string, content binary, n_tokens long"
@@ -73,5 +73,5 @@ def count_tokens(documents: DataFrame, tokenizer: str, cache: str, keep: tuple[s
     counted.select(F.lit(digest).alias("tokenizer"), "content", "n_tokens").write.mode("append").parquet(cache)
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(*keep, F.octet_length(text).cast("long").alias("n_bytes"), content_key(text).alias("_content"))
-    found = known().withColumnRenamed("content", "_content")
+    found = spread(known()).withColumnRenamed("content", "_content")
     return rows.join(found, "_content").select(*keep, "n_bytes", "n_tokens")

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapis.llm.text import spread
+
 END = "\r\n\r\n"
 
 #: Payloads of fewer bytes are stored again instead of being referred to.
@@ -59,7 +61,7 @@ def write_captures(pages: DataFrame, path: str) -> None:
         rows.filter(F.octet_length("html") >= LEAST_REVISITED).groupBy("digest")
         .agg(F.max("page_id").alias("original"), F.count("*").alias("n")).filter("n > 1").drop("n")
     )
-    rows = rows.join(shared, "digest", "left")
+    rows = rows.join(spread(shared), "digest", "left")
     again = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     me = _record_id("response", F.col("page_id"), F.col("digest"))
     digest, uri = F.concat(F.lit("sha1:"), "digest"), F.col("url")
@@ -138,5 +140,5 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
     # Responses join by their own id, not all by null.
     revisits = F.struct("revisits.size", F.from_json("revisits.metadata", "map<string,string>").alias("metadata"))
-    captures = captures.withColumn("_first", F.coalesce("refers_to", "record_id")).join(first, "_first", "left").drop("_first")
+    captures = captures.withColumn("_first", F.coalesce("refers_to", "record_id")).join(spread(first), "_first", "left").drop("_first")
     return captures.withColumn("revisits", F.when((F.col("type") == "revisit") & F.col("revisits").isNotNull(), revisits))

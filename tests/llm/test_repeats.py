@@ -38,10 +38,14 @@ def test_removal_equals_brute_force(documents, monkeypatch):
         for _ in range(rng.randrange(6)):
             text[rng.randrange(len(text))] = rng.choice("abcd")
         texts.append("".join(text))
-    monkeypatch.setattr(repeats, "SUFFIXES_AT_ONCE", 40)
-    for piece in (repeats.PIECE, 50):  # long texts are taken in pieces
+    counted, count = [], repeats._counted
+    monkeypatch.setattr(repeats, "_counted", lambda *given: counted.append(1) or count(*given))
+    # Long texts are taken in pieces; anchors with more than the given suffixes are counted, not merged.
+    for piece, most in ((repeats.PIECE, 1000), (50, 40), (repeats.PIECE, 3)):
         monkeypatch.setattr(repeats, "PIECE", piece)
+        monkeypatch.setattr(repeats, "SUFFIXES_AT_ONCE", most)
         got = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in repeats.remove_repeats(documents(enumerate(texts)), length=20).collect()}
         assert [got[k] for k in range(len(texts))] == brute(texts, 20)
+    assert counted
     assert repeats.remove_repeats(documents([])).count() == 0
     assert [r.n_removed for r in repeats.remove_repeats(documents([(None, "x" * 500)] * 2)).collect()] == [500, 500]
