@@ -48,6 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"lapis-{ns.command}").getOrCreate()
     from lapis.plans.ingest_jobs import ingest_folder
     from lapis.plans.pipeline import Pipeline, query_marts, run_transform_job
+    from lapis.session import apply_settings, input_bytes, recommended_settings
+
+    source = ns.marts_root if ns.command == "query" else ns.landed_dir
+    apply_settings(spark, recommended_settings(input_bytes(spark, [source]), spark.sparkContext.defaultParallelism))
 
     if ns.command == "ingest":
         ingest_folder(spark, ns.landed_dir, ns.bronze_root).show(1000, truncate=False)

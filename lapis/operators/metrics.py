@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapis.functions.numeric import round_half_away, safe_divide
 from lapis.functions.text import PROCESSED, RAW, RAW_PRODUCT_KEYWORDS, product_category
+from lapis.operators.marts import fallback_rate
 
 # Vulnerability index weights of destination concentration, product concentration and
 # seasonality, and the risk-level cut-offs on the unrounded score.
@@ -246,3 +247,50 @@ def upgrading_ratio(appreciation: DataFrame) -> DataFrame:
     return per_period.withColumn(
         "ratio", round_half_away(safe_divide(F.col("processed_price"), F.col("raw_price")), 2)
     )
+
+
+# --------------------------------------------------------------------------------------------
+# Production and currency
+# --------------------------------------------------------------------------------------------
+
+
+def production_trend(production: DataFrame) -> DataFrame:
+    """Each substance's yearly tonnes and value with their change from the calendar year before.
+
+    A gap in the years leaves the next year without a change. Percents are rounded to 2 places and
+    NULL on a zero base. The window spans one substance's yearly rows.
+    """
+    w = Window.partitionBy("substance").orderBy("year")
+    columns = {}
+    for figure, name in (("tonnes", "tonnes"), ("value_local", "value")):
+        base = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag(figure).over(w))
+        change = F.col(figure) - base
+        columns[f"{name}_change"] = change
+        columns[f"{name}_pct"] = round_half_away(safe_divide(change * F.lit(100.0), base), 2)
+    return production.select("year", "substance", "tonnes", "value_local", *(c.alias(n) for n, c in columns.items()))
+
+
+def currency_exposure(exports: DataFrame, fx_monthly: DataFrame) -> DataFrame:
+    """Per year, export value of months with and without a rate of their own, in both currencies.
+
+    ``quoted_at_fallback`` is what the quoted months would give at the fallback rate;
+    ``fallback_share`` the part of the year's local value that rests on it. Without any rate the
+    local figures are NULL.
+    """
+    months = exports.groupBy("year", "period").agg(F.sum("value_usd").alias("usd"))
+    rates = fx_monthly.filter(F.col("avg_rate").isNotNull())
+    quoted = F.col("avg_rate").isNotNull()
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0.0))
+    years = months.join(rates, "period", "left").groupBy("year").agg(
+        total(F.when(quoted, F.col("usd"))).alias("quoted_usd"),
+        total(F.when(~quoted, F.col("usd"))).alias("unquoted_usd"),
+        total(F.col("usd") * F.col("avg_rate")).alias("own"),
+    ).withColumn("fallback", fallback_rate(fx_monthly))
+    local = years.select(
+        "year", "quoted_usd", "unquoted_usd",
+        F.when(F.col("fallback").isNotNull(), F.col("own")).alias("quoted_local"),
+        (F.col("quoted_usd") * F.col("fallback")).alias("quoted_at_fallback"),
+        (F.col("unquoted_usd") * F.col("fallback")).alias("unquoted_local"),
+    )
+    share = safe_divide(F.col("unquoted_local"), F.col("quoted_local") + F.col("unquoted_local"))
+    return local.withColumn("fallback_share", share)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapis.operators import cleaning, quality
+from lapis.operators import cleaning, metrics, quality
 from lapis.plans.pipeline import (
     PARTITIONING,
     MissingInput,
@@ -136,7 +136,7 @@ def export_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def compute_vulnerability_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly vulnerability score and risk level (the exports mart is materialised once)."""
-    p = Pipeline.from_source_dir(spark, source_dir).materialize("exports").materialize("exports")
+    p = Pipeline.from_source_dir(spark, source_dir).materialize("exports")
     return _publish(spark, p.vulnerability, "vulnerability")
 
 
@@ -172,6 +172,17 @@ def compute_upgrading_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish(spark, p.upgrading, "upgrading")
 
 
+def production_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly production per substance with its change from the year before."""
+    return metrics.production_trend(Pipeline.from_source_dir(spark, source_dir).production)
+
+
+def currency_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year, how much export value is converted at the fallback rate, and what that means."""
+    p = Pipeline.from_source_dir(spark, source_dir)
+    return metrics.currency_exposure(p.exports, p.fx_monthly)
+
+
 # ---- checks and audits ---------------------------------------------------------------------
 
 

@@ -1,7 +1,7 @@
 """Spark settings sized to the input, for running the jobs at any scale.
 
 The jobs rely on adaptive execution: shuffles start with enough partitions for the largest stage
-(about one per 128 MB of input) and Spark coalesces small ones and splits skewed ones at run time.
+(about one per 128 MB of input, up to a bound) and Spark coalesces small ones and splits skewed ones at run time.
 Input splits are capped at 128 MB so a task's working set stays well inside executor memory; on
 small inputs they shrink so every core gets work.
 """
@@ -16,6 +16,9 @@ MB = 1024 * 1024
 TARGET_PARTITION_BYTES = 128 * MB
 MIN_SPLIT_BYTES = 4 * MB
 
+#: Shuffles follow partial aggregation, and their blocks grow with map tasks times partitions.
+MAX_SHUFFLE_PARTITIONS = 20_000
+
 
 def input_bytes(spark: SparkSession, paths: list[str]) -> int:
     """Total size of the files under ``paths`` (through Hadoop's file system, any scheme)."""
@@ -33,7 +36,7 @@ def input_bytes(spark: SparkSession, paths: list[str]) -> int:
 def recommended_settings(total_input_bytes: int, total_cores: int) -> dict[str, str]:
     """Runtime SQL settings for an input of ``total_input_bytes`` on ``total_cores`` cores."""
     cores = max(1, total_cores)
-    shuffle_partitions = max(2 * cores, math.ceil(total_input_bytes / TARGET_PARTITION_BYTES))
+    shuffle_partitions = max(2 * cores, min(MAX_SHUFFLE_PARTITIONS, math.ceil(total_input_bytes / TARGET_PARTITION_BYTES)))
     split = min(TARGET_PARTITION_BYTES, max(MIN_SPLIT_BYTES, total_input_bytes // (2 * cores)))
     return {
         "spark.sql.adaptive.enabled": "true",

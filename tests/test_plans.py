@@ -104,13 +104,14 @@ def test_hhi_bounds(spark, sf_small):
 
 
 def test_settings_scale_with_input():
-    from lapis.session import MB, recommended_settings
+    from lapis.session import MAX_SHUFFLE_PARTITIONS, MB, recommended_settings
 
     small = recommended_settings(12 * MB, 8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(small["spark.sql.files.maxPartitionBytes"]) == 4 * MB
     big = recommended_settings(100 * 1024**4, 8000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 819200
+    assert int(big["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS == 20_000
+    assert int(recommended_settings(1024**4, 800)["spark.sql.shuffle.partitions"]) == 8192
     assert int(big["spark.sql.files.maxPartitionBytes"]) == 128 * MB
 
 
