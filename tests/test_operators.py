@@ -328,6 +328,107 @@ def test_executive_summary_text(spark):
     assert empty.year is None and empty.top3 is None
 
 
+def test_annual_totals_count_codes_not_names(spark):
+    e = _exports(spark, [(2023, 1, "A", "P", 10), (2024, 1, "A", "P", 20), (2024, 2, "B", "Q", 30), (None, 1, "A", "P", 1)])
+    out = {r.year: r for r in marts.annual_totals(e).collect()}
+    r = out[2024]
+    assert (r.total_usd, r.total_local, r.total_tonnes, r.n_countries, r.n_products) == (50.0, 250.0, 0.002, 1, 1)
+    assert (out[2023].total_usd, out[None].total_usd) == (10.0, 1.0)
+    assert marts.annual_totals(e.limit(0)).count() == 0
+
+
+def test_destinations_rank_within_a_year_with_ties_by_name(spark):
+    e = _exports(spark, [(2024, 1, "B", "P", 25), (2024, 1, "A", "P", 25), (2024, 2, None, "P", 25), (2024, 3, "C", "P", 25),
+                         (2023, 1, "Z", "P", 0)])
+    got = sorted((r.year, r.rank, r.country, r.pct_total) for r in marts.rank_destinations(e).collect())
+    assert got == [(2023, 1, "Z", None), (2024, 1, "A", 25.0), (2024, 2, "B", 25.0), (2024, 3, "C", 25.0), (2024, 4, None, 25.0)]
+
+
+def test_production_groups_names_exactly(spark):
+    rows = [(1, 2023, "Granito", 10, 100, 4), (2, 2023, "Granito", 10, 100, 8), (1, 2023, "granito", 5, None, None), (1, 2023, None, 1, 2, 3)]
+    raw = spark.createDataFrame([(*r, "anm", TS) for r in rows], schemas.PRODUCTION_BRONZE)
+    out = {r.substance: (r.year, r.tonnes, r.value_local, r.avg_price) for r in cleaning.production_by_substance(raw).collect()}
+    assert out == {"Granito": (2023, 20.0, 200.0, 6.0), "granito": (2023, 5.0, None, None), None: (2023, 1.0, 2.0, 3.0)}
+
+
+def test_latest_presence_sums_the_last_year(spark):
+    e = _exports(spark, [(2023, 1, "A", "P", 9), (2024, 1, "A", "P", 1), (2024, 2, "A", "P", 2), (2024, 1, None, "P", 4)])
+    assert {r.country: r.value_usd for r in metrics.latest_presence(e).collect()} == {"A": 3.0, None: 4.0}
+    assert metrics.latest_presence(e.limit(0)).count() == 0
+
+
+def test_overview_figures_of_a_slice(spark):
+    e = _exports(spark, [(2024, 2, "A", "P", 1), (2024, 2, "A", None, 2), (2023, 12, "B", "P", 3)])
+    k = reports.overview_kpis(e).collect()[0]
+    assert (k.total_usd, k.n_countries, k.n_products, k.n_states, k.n_rows) == (6.0, 2, 1, 1, 3)
+    assert reports.overview_kpis(e.limit(0)).count() == 0
+    undated = e.withColumn("month", F.lit(None).cast("int"))
+    trend = {r.period: r.value_usd for r in reports.monthly_trend(e.unionByName(undated)).collect()}
+    assert trend == {"2024-02": 3.0, "2023-12": 3.0}
+
+
+def test_leading_countries_and_states_break_ties_by_name(spark):
+    e = _exports(spark, [(2024, 1, "C", "P", 5), (2024, 1, "B", "Q", 5), (2024, 1, "A", "R", 5), (2024, 1, None, "R", 99)])
+    top = sorted((r.rank, r.country, r.value_usd) for r in reports.top_countries(e, 2).collect())
+    assert top == [(1, "A", 5.0), (2, "B", 5.0)]
+    states = e.withColumn("state", F.when(F.col("product") == "P", "ES").when(F.col("product") == "Q", "BA"))
+    got = sorted((r.rank, r.state, r.value_usd) for r in reports.state_breakdown(states).collect())
+    assert got == [(1, "BA", 5.0), (2, "ES", 5.0)]
+
+
+def test_destination_concentration_of_the_latest_scored_year(spark):
+    ranking = spark.createDataFrame(
+        [(2024, "A", "X", 6.0, 60.0, 1), (2024, "B", "Y", 3.0, 30.0, 2), (2024, "C", "X", 1.0, 10.0, 3), (2025, "A", "X", 1.0, 100.0, 1)],
+        "year int, country string, continent string, value_usd double, pct_total double, rank bigint",
+    )
+    scored = spark.createDataFrame([(2023,), (2024,)], "year int")
+    for n, expected in ((2, {"A": (6.0, 6 / 9), "B": (3.0, 3 / 9)}), (3, {"A": (7.0, 0.6), "B": (3.0, 0.3), "C": (7.0, 0.1)})):
+        out = reports.destination_concentration(ranking, scored, n).collect()
+        assert {r.country: (r.continent_usd, r.group_share) for r in out} == expected
+
+
+def test_comparison_leaders_put_unnamed_values_last(spark):
+    e = _exports(spark, [(2023, 1, "A", "P", 1), (2024, 1, "A", "P", 5), (2024, 1, "B", "P", 5), (2024, 1, None, "P", 5), (2024, 1, "C", "P", 7)])
+    compared = reports.compare_years(e, ("country",))
+    got = sorted((r.rank, r.dim_value, r.value_base) for r in reports.comparison_leaders(compared, 4, ("country",)).collect())
+    assert got == [(1, "C", 0.0), (2, "A", 1.0), (3, "B", 0.0), (4, None, 0.0)]
+
+
+def test_price_page_figures(spark):
+    volumes = spark.createDataFrame(
+        [("2024-01", "RAW", 1.0), ("2024-01", "RAW", None), ("2024-01", "PROCESSED", None)], "period string, category string, volume_m2 double")
+    assert {r.category: r.volume_m2 for r in reports.volume_by_category(volumes).collect()} == {"RAW": 1.0, "PROCESSED": 0.0}
+    changes = spark.createDataFrame(
+        [("2024-01", 10.0), ("2024-02", None), ("2024-03", 20.0), ("2023-01", None)], "period string, yoy_pct double")
+    assert {r.year: r.mean_yoy_pct for r in reports.annual_mean_yoy(changes).collect()} == {"2024": 15.0, "2023": None}
+    ratios = spark.createDataFrame([("2024-01", 2.0), ("2024-02", None)], "period string, ratio double")
+    assert [tuple(r) for r in reports.latest_upgrading_ratio(ratios).collect()] == [("2024-02", None)]
+    assert reports.latest_upgrading_ratio(ratios.limit(0)).count() == 0
+
+
+def test_recent_prices_need_volume(spark):
+    prices = spark.createDataFrame(
+        [("2024-02", "B", 1.0, 5.0), ("2024-02", "A", 1.0, 4.0), ("2024-02", None, 1.0, 3.0), ("2024-03", "C", 0.0, 9.0),
+         ("2024-04", "C", None, 9.0), ("2024-01", "A", 1.0, 1.0)],
+        "period string, product string, volume_m2 double, price_m2 double",
+    )
+    got = sorted(tuple(r) for r in reports.recent_prices(prices, 3).collect())
+    assert got == [(1, "2024-02", "A", 4.0), (2, "2024-02", "B", 5.0), (3, "2024-02", None, 3.0)]
+
+
+def test_audits_of_batches_names_and_rates(spark):
+    quotes = fx(spark, [(dt.datetime(2024, 1, 2), 4.0), (dt.datetime(2024, 2, 1), 8.0), (dt.datetime(2024, 3, 1), float("nan"))])
+    landed = trade(spark, [trade_row(), trade_row(month=3, country="CHINA"), trade_row(month=3, batch=2), trade_row(country="Peru", code_c="589"),
+                           trade_row(country=None)])
+    inventory = quality.batch_inventory({"trade": landed, "fx": quotes}).collect()
+    assert {(r.source_table, r.batch_id): r.row_count for r in inventory} == {("trade", 1): 4, ("trade", 2): 1, ("fx", 1): 3}
+    assert {(r.first_ingested, r.last_ingested) for r in inventory} == {(TS, TS)}
+    silver = cleaning.normalize_trade(landed)
+    assert [tuple(r) for r in quality.destination_name_variants(silver).collect()] == [("160", 2, ["CHINA", "China"], 3)]
+    missing = quality.fx_fallback_months(silver, cleaning.monthly_fx(quotes)).collect()
+    assert [tuple(r) for r in missing] == [("2024-03", 6.0, 2)]
+
+
 def test_rounding_helpers(spark):
     df = spark.createDataFrame([(1.005,), (2.5,), (-2.5,), (0.125,)], "x double")
     got = df.select(round_half_away("x", 2).alias("a"), round_half_even("x", 0).alias("b")).collect()
