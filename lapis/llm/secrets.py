@@ -44,9 +44,23 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{32,}", 32),
 )
 
+#: What may stand between lines of a key: line ends, also escaped ones, indents, quotes.
+_GAP = r"[^\p{L}\p{N}-]*"
+_NEW_LINE = rf"(?>{_GAP}[\r\n\\]){_GAP}+"
+
+#: A private key from its first line to its last. If the last is missing, the key goes on as long as
+#: lines of base64 do, the final one of which may be short, or to where the text breaks off.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"[^-]*+(?:-{1,4}+[^-]++)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:"
+    rf"(?:{_GAP}+[A-Za-z0-9+/=]{{40,}}+)++(?:{_NEW_LINE}[A-Za-z0-9+/=]++(?=\h*+(?:[\r\n\\\"']|\z)))?+"
+    rf"|{_NEW_LINE}[A-Za-z0-9+/=]++(?=\s*+\z)))?+"
+)
+
 #: Public formats of private keys, signed web tokens and repository or chat tokens.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", hint="PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, hint="PRIVATE KEY-----"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", hint=r"\.eyJ"),
     Rule("service_token", r"gh[opsu]_[A-Za-z0-9]{36,}|xox[abp]-[A-Za-z0-9-]{10,}", hint=r"gh[opsu]_|xox[abp]-"),
 )

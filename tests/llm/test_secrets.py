@@ -44,3 +44,21 @@ def test_redaction_keeps_the_rest(documents, tmp_path):
     got = {r.doc_id: r.text for r in secrets.redact_secrets(documents(enumerate(TEXTS)), str(tmp_path / "l")).collect()}
     assert got[3] == "[SECRET] token: 'short' [SECRET] é [SECRET]\""
     assert got[4] == "[SECRET]" and got[0] is None and got[2] == "nothing"
+
+
+def test_redaction_leaves_nothing_of_a_private_key(documents, tmp_path):
+    # The keys are made up for the test: base64 digits in the shape of a key.
+    lines = ["MIIE" + "aB3/" * 15, "x+9Z" * 16, "Qk7w" * 16, "c2hvcnQ="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    locked = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C3D4E5F", ""]
+    whole, cut = [begin, *lines, end], [begin, *lines]
+    texts = {
+        "lines": ("\n".join(whole), "\nafter it"), "windows": ("\r\n".join(whole), "\r\nafter it"), "escaped": ("\\n".join(whole), '\\n"}'),
+        "indented": ("\n    ".join(whole), "\nafter it"), "one line": (" ".join(whole), " after it"), "locked": ("\n".join([begin, *locked, *lines, end]), " after it"),
+        "quoted": ('\\n" +\n"'.join(whole), '";'), "no end": ("\n".join(cut), "\nafter it"), "no end, locked": ("\n".join([begin, *locked, *lines]), "\nafter it"),
+        "no end, escaped": ("\\n".join(cut), '"}'), "broken off": ("\n".join([begin, *lines])[:-70], ""), "broken off early": (f"{begin}\nMIIEab", ""),
+        "only named": (begin, " is how it begins"), "named last": (begin, "\nafter it\n\n"), "two": ("\n".join(whole), f" and {begin}, too"),
+    }
+    rows = [(k, f"before {key}{after}") for k, (key, after) in enumerate(texts.values())]
+    got = {r.doc_id: r.text for r in secrets.redact_secrets(documents(rows), str(tmp_path / "l")).collect()}
+    assert {name: got[k] for k, name in enumerate(texts)} == {name: f"before [SECRET]{after.replace(begin, '[SECRET]')}" for name, (_, after) in texts.items()}
