@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,10 @@ LONGEST_PIECE = 16
 #: Scores of this many words are kept in a task.
 WORDS_KEPT = 150_000
 WORDS_AT_ONCE = 2000
+#: A text is foreign to its likeliest language if its letters are this many times as surprising as is
+#: usual there, and by so much (as a logarithm) beyond that as a name or two in a short text is not.
+TIMES_USUAL = 2
+SPARED = 50
 
 #: Longer runs of letters are cut into words of this many. Such words have at most 65 bytes, so
 #: with each byte worth ``LIFT`` no sum of products leaves the range of a double.
@@ -141,42 +146,64 @@ class Classifier:
         self.model, self.known = model, {}
         self.table = np.zeros((0, model.p.shape[1]))
 
-    def __call__(self, texts: list[str]) -> tuple[list[str], list[float]]:
+    def _totals(self, texts: list[str]) -> Iterator[tuple[list[str], np.ndarray | None]]:
+        """Each text's words and log-probabilities by language; without letters or languages, None."""
         found = [text_words(text) for text in texts]
         if len(self.known) > WORDS_KEPT:
             self.known, self.table = {}, self.table[:0]
         new = list({w for ws in found for w in ws if w not in self.known})
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
         self.table = np.concatenate([self.table, self.model.word_scores(new)])
-        labels, scores = [], []
         for ws in found:
             if not self.model.languages or not any(c.isalpha() for w in ws for c in w):
+                yield ws, None
+            else:
+                yield ws, self.table[np.fromiter(map(self.known.__getitem__, ws), np.int64, len(ws))].sum(0)
+
+    def __call__(self, texts: list[str]) -> tuple[list[str], list[float]]:
+        labels, scores = [], []
+        for _, total in self._totals(texts):
+            if total is None:
                 labels.append(UNDETERMINED)
                 scores.append(0.0)
                 continue
-            total = self.table[np.fromiter(map(self.known.__getitem__, ws), np.int64, len(ws))].sum(0)
             best = int(total.argmax())
             labels.append(self.model.languages[best])
             scores.append(float(1 / np.exp(total - total[best]).sum()))
         return labels, scores
 
+    def surprise(self, texts: list[str]) -> tuple[list[str], list[float], list[int]]:
+        """Labels, minus the log-probability in that language, and the letters and word starts."""
+        labels, surprise, letters = [], [], []
+        for ws, total in self._totals(texts):
+            labels.append(UNDETERMINED if total is None else self.model.languages[int(total.argmax())])
+            surprise.append(0.0 if total is None else -float(total.max()))
+            letters.append(sum(map(len, ws)) + len(ws))
+        return labels, surprise, letters
 
-def fit_languages(documents: DataFrame, pieces: list[bytes], learn_from: Column, max_documents: int = 1000) -> PieceLanguages:
-    """Learn every language of ``lang`` from about ``max_documents`` of its documents.
 
-    The documents are chosen by a hash of ``doc_id``, in each language the same share of those that
-    meet ``learn_from``. The bound is on the classifier's training rows alone.
-    """
-    rows = documents.filter(learn_from & F.col("lang").isNotNull() & F.col("text").isNotNull())
+def _some_of_each(documents: DataFrame, max_documents: int) -> tuple[list[str], DataFrame]:
+    """The languages of ``lang``, and about ``max_documents`` of each one's documents."""
+    rows = documents.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
-    model = PieceLanguages(pieces, sorted(sizes))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     wanted = F.lit(False)
     for name, n in sizes.items():
         wanted |= (F.col("lang") == name) & (place < max_documents / n)
+    return sorted(sizes), rows.filter(wanted)
+
+
+def fit_languages(documents: DataFrame, pieces: list[bytes], learn_from: Column, max_documents: int = 1000) -> PieceLanguages:
+    """Learn every language of ``lang`` from about ``max_documents`` of its documents.
+
+    The documents are chosen by a hash of ``doc_id``, in each language the same share of those that
+    meet ``learn_from``. The bound is on the classifier's training rows alone.
+    """
+    names, rows = _some_of_each(documents.filter(learn_from), max_documents)
+    model = PieceLanguages(pieces, names)
     counts: dict[str, dict[str, int]] = defaultdict(dict)
     split = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{1,16}"), F.lit(0))).alias("word")
-    for r in rows.filter(wanted).select("lang", split).groupBy("lang", "word").count().toLocalIterator():
+    for r in rows.select("lang", split).groupBy("lang", "word").count().toLocalIterator():
         counts[r.word][r.lang] = r["count"]
     return model.learn(counts)
 
@@ -190,3 +217,32 @@ def identify_languages(documents: DataFrame, model: PieceLanguages, keep: tuple[
     shared = documents.sparkSession.sparkContext.broadcast(model)
     fields = {"lang_pred": (T.StringType(), pa.string()), "score": (T.DoubleType(), pa.float64())}
     return map_texts(documents, keep, F.col("text"), fields, lambda: Classifier(shared.value))
+
+
+def _surprise(documents: DataFrame, model: PieceLanguages, keep: tuple[str, ...]) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    fields = {"_best": (T.StringType(), pa.string()), "_surprise": (T.DoubleType(), pa.float64()), "_letters": (T.LongType(), pa.int64())}
+    return map_texts(documents, keep, F.col("text"), fields, lambda: Classifier(shared.value).surprise)
+
+
+def usual_surprise(documents: DataFrame, model: PieceLanguages, measure_on: Column, max_documents: int = 1000) -> dict[str, float]:
+    """By language, the surprise per letter of the median document that is labelled with it.
+
+    ``measure_on`` chooses documents that the model has not learnt from, as those surprise it less.
+    The bound is on the documents measured alone.
+    """
+    _, rows = _some_of_each(documents.filter(measure_on), max_documents)
+    found = _surprise(rows, model, ("lang",)).filter(F.col("_best") == F.col("lang"))
+    return {r.lang: r.usual for r in found.groupBy("lang").agg(F.median(F.col("_surprise") / F.col("_letters")).alias("usual")).collect()}
+
+
+def keep_languages(documents: DataFrame, model: PieceLanguages, usual: dict[str, float]) -> DataFrame:
+    """``documents`` without those that have no letters or are foreign to every learnt language.
+
+    ``usual`` is the usual surprise per letter by language; in a language without one, all stay.
+    """
+    row = documents.select(F.struct(*documents.columns).alias("_row"), "text")
+    foreign = F.col("_best") == UNDETERMINED
+    for name, each in usual.items():
+        foreign |= (F.col("_best") == name) & (F.col("_surprise") > TIMES_USUAL * each * F.col("_letters") + SPARED)
+    return _surprise(row, model, ("_row",)).filter(~foreign).select("_row.*")
