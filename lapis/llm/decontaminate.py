@@ -32,7 +32,7 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 class ItemAutomaton:
     """Generalised suffix automaton over the words of items."""
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], window: int = WINDOW):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int = WINDOW):
         self.window = window
         self.vocabulary: dict[bytes, int] = {}
         self.next: list[dict[int, int]] = [{}]
@@ -43,7 +43,7 @@ class ItemAutomaton:
             for word in item:
                 state = self._extend(state, word)
         #: Items by the state that stands for one of their windows, or for the whole short item.
-        self.items: dict[int, set[str]] = {}
+        self.items: dict[int, set[str | None]] = {}
         self.whole: dict[int, int] = {}
         for name, item in coded:
             state = 0
@@ -98,7 +98,7 @@ class ItemAutomaton:
             state = self.link[state]
         return state
 
-    def find(self, found: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+    def find(self, found: list[bytes]) -> tuple[list[tuple[int, int]], set[str | None]]:
         """Spans of words inside occurrences (end exclusive, merged), and the items they are from.
 
         Only stretches whose neighbouring words are also neighbours in an item are streamed
@@ -117,12 +117,12 @@ class ItemAutomaton:
         if least == 1:
             long = (np.diff(edges) > 1) | self.single[codes[edges[:-1]]]
         spans: list[tuple[int, int]] = []
-        items: set[str] = set()
+        items: set[str | None] = set()
         for start, end in zip(edges[:-1][long].tolist(), edges[1:][long].tolist(), strict=True):
             self._stream(codes[start:end].tolist(), start, spans, items)
         return spans, items
 
-    def _stream(self, codes: list[int], offset: int, spans: list[tuple[int, int]], items: set[str]) -> None:
+    def _stream(self, codes: list[int], offset: int, spans: list[tuple[int, int]], items: set[str | None]) -> None:
         state = size = 0
         for at, word in enumerate(codes, offset + 1):
             while state and word not in self.next[state]:
@@ -156,15 +156,16 @@ def find_items(documents: DataFrame, items: DataFrame, window: int = WINDOW, kee
 
     ``n_words``: its words; ``hits``: spans of words inside occurrences of ``window`` consecutive
     item words, or of a whole item of fewer; ``items``: those items' ids as sorted strings. Null
-    and empty texts have no words. Items without words or id are never found.
+    and empty texts have no words. Items without words are never found; of those without id only the
+    words are.
     """
     context = documents.sparkSession.sparkContext
-    rows = items.filter("item_id is not null").select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = items.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = max(1, -(-size // BYTES_AT_ONCE))
     found, columns = documents.select(*keep, F.col("text").alias("_text")), list(keep)
     for k in range(passes):
-        part = rows.filter(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).collect()
+        part = rows.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
         automaton = context.broadcast(ItemAutomaton([(name, words(text)) for name, text in part], window))
         fields = {"n_words": (T.LongType(), pa.int64())} if not k else {}
         fields |= {f"_hits{k}": (SPANS, _SPANS), f"_items{k}": (T.ArrayType(T.StringType()), pa.list_(pa.string()))}
@@ -186,7 +187,7 @@ def _finder(automaton: ItemAutomaton, count: bool):
             spans, items = automaton.find(found)
             sizes.append(len(found))
             hits.append([{"start": a, "end": b} for a, b in spans])
-            names.append(list(items))
+            names.append([name for name in items if name is not None])
         return [sizes, hits, names] if count else [hits, names]
 
     return find

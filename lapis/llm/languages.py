@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 from lapis.llm.text import map_texts, mix
 
 UNDETERMINED = "und"
-LONGEST_PIECE = 16
 #: Scores of this many words are kept in a task.
 WORDS_KEPT = 150_000
 WORDS_AT_ONCE = 2000
@@ -43,6 +42,12 @@ def read_pieces(path: str) -> list[bytes]:
         return [base64.b64decode(line.split()[0]) for line in lines if line.strip()]
 
 
+def longest_in_word(pieces: list[bytes]) -> int:
+    """The bytes of the longest piece that a word, with the blank before it, can hold."""
+    text = {p: p.decode("utf-8", "ignore").removeprefix(" ") for p in pieces}
+    return max((len(p) for p, t in text.items() if t == t.lower() and _LETTERS.fullmatch(t)), default=1)
+
+
 def text_words(text: str) -> list[str]:
     """Lower-case runs of letters."""
     return _LETTERS.findall(text.lower())
@@ -52,7 +57,8 @@ class PieceLanguages:
     """Piece probabilities by language, and the sums over segmentations that they give."""
 
     def __init__(self, pieces: list[bytes], languages: list[str]):
-        self.pieces = list(dict.fromkeys([*(bytes([b]) for b in range(256)), *(p for p in pieces if 0 < len(p) <= LONGEST_PIECE)]))
+        self.longest = longest_in_word(pieces)
+        self.pieces = list(dict.fromkeys([*(bytes([b]) for b in range(256)), *(p for p in pieces if 0 < len(p) <= self.longest)]))
         self.languages = languages
         # ``p`` has the probabilities, times ``LIFT`` for each byte. One more row with probability 0
         # stands for strings that are no piece.
@@ -66,11 +72,10 @@ class PieceLanguages:
         self.likely = np.zeros(1 << 22, bool)  # spares most strings the search
         self.likely[self.keys & np.uint64(len(self.likely) - 1)] = True
 
-    @staticmethod
-    def _keys(data: np.ndarray) -> list[np.ndarray]:
+    def _keys(self, data: np.ndarray) -> list[np.ndarray]:
         """64-bit hashes of all spans of rows of bytes: a matrix by start for each length."""
         wide, out = data.astype(np.uint64) + np.uint64(1), []
-        for size in range(1, min(LONGEST_PIECE, data.shape[1]) + 1):
+        for size in range(1, min(self.longest, data.shape[1]) + 1):
             out.append(mix((out[-1][:, :-1] if out else np.uint64(size)) + wide[:, size - 1 :]))
         return out
 

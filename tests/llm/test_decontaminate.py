@@ -40,3 +40,14 @@ def test_passages_are_cut_and_mostly_copied_documents_dropped(spark, documents):
     got = {r.doc_id: r.text for r in decontaminate.remove_items(documents(rows), items).collect()}
     assert got == {1: "Before, ! After it come many other words that stay as they are in here.", 3: None, 4: "Clean  text."}
     assert decontaminate.remove_items(documents(rows), items.limit(0)).count() == 4
+
+
+def test_items_without_id_are_hit_and_cut_but_not_listed(spark, documents, monkeypatch):
+    items = spark.createDataFrame([(None, "one two three four five"), (7, "two three four five six"), (None, "lone")], "item_id long, text string")
+    rows = [(1, "Here: one two three four five six. Then more words follow, so that most of it stays."), (2, "A lone word among others."), (3, "clean")]
+    for size in (decontaminate.BYTES_AT_ONCE, 20):  # one automaton, and several
+        monkeypatch.setattr(decontaminate, "BYTES_AT_ONCE", size)
+        got = decontaminate.find_items(documents(rows), items, window=5).select("doc_id", decontaminate.contaminated_words("hits").alias("n"), "items").collect()
+        assert {r.doc_id: (r.n, r["items"]) for r in got} == {1: (6, ["7"]), 2: (1, []), 3: (0, [])}
+    left = {r.doc_id: r.text for r in decontaminate.remove_items(documents(rows), items, window=5).collect()}
+    assert left == {1: "Here: . Then more words follow, so that most of it stays.", 2: "A  word among others.", 3: "clean"}
