@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapis.llm import byte_bpe, decontaminate, languages, near_duplicates, neighbours, quality, repeats, secrets, token_counts, warc
+from lapis.llm import byte_bpe, decontaminate, inner_products, languages, near_duplicates, neighbours, quality, repeats, secrets, token_counts, warc
 from lapis.llm.text import in_fold
 from lapis.sources.storage import new_work_root
 
@@ -19,6 +19,9 @@ COUNTED = "piece_bpe_32k.model"
 GOOD_ENOUGH = 0.3
 TOKEN_LIMIT = 4096
 
+#: Vector components are rounded down to a whole number of these parts, so that products are exact.
+PARTS_OF_ONE = 1024
+
 
 def tokenizer_file(name: str) -> str:
     """The path of a tokenizer's file in the folder that ``TOKENIZER_DIR`` names."""
@@ -110,3 +113,9 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     return neighbours.nearest(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def largest_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten other vectors with the largest inner products of every hundredth vector, in fixed point."""
+    vectors = _table(spark, sf_dir, "embeddings").select("vec_id", inner_products.fixed_point(F.col("embedding"), PARTS_OF_ONE).alias("vector"))
+    return inner_products.top_products(vectors, F.col("vec_id") % 100 == 0)
