@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapis.functions.numeric import nan_to_null, parse_plain_number
+from lapis.functions.numeric import nan_to_null, parse_plain_number, strip_blanks
 from lapis.functions.text import month_period
 from lapis.sources.storage import broadcast_if_small
 
@@ -110,13 +110,39 @@ def unit_price_stats(raw: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFram
     )
 
 
-def _with_repair(raw: DataFrame, sigmas: float) -> DataFrame:
+def price_parts(raw: DataFrame) -> DataFrame:
+    """What :func:`merge_price_parts` needs of some trade rows: per product code, the count, mean, squared
+    deviation and range of unit prices."""
+    p = unit_price()
+    return raw.filter(trade_is_valid()).groupBy(F.col("ncmCode").alias("product_code")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg(p).alias("mean_price"), (F.var_pop(p) * F.count(F.lit(1))).alias("squares"),
+        F.min(p).alias("least"), F.max(p).alias("most"),
+    )
+
+
+def merge_price_parts(parts: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
+    """:func:`unit_price_stats` of all rows together, from the :func:`price_parts` of groups of them."""
+    means = parts.groupBy("product_code").agg((F.sum(F.col("mean_price") * F.col("n_rows")) / F.sum("n_rows")).alias("_mean"))
+    gap = F.col("mean_price") - F.col("_mean")
+    merged = parts.join(means, "product_code").groupBy("product_code").agg(
+        F.sum("n_rows").alias("n_rows"), F.first("_mean").alias("mean_price"), F.sum(F.col("squares") + F.col("n_rows") * gap * gap).alias("_squares"),
+        (F.min("least") == F.max("most")).alias("_equal"),
+    )
+    # Equal prices have no deviation, whatever rounding leaves of it.
+    spread = F.when(F.col("_equal"), F.lit(0.0)).otherwise(F.sqrt(F.col("_squares") / (F.col("n_rows") - 1)))
+    return merged.withColumn("sd_price", F.when(F.col("n_rows") > 1, spread)).select(
+        "product_code", "n_rows", "mean_price", "sd_price",
+        (F.col("mean_price") - sigmas * F.col("sd_price")).alias("lower_bound"), (F.col("mean_price") + sigmas * F.col("sd_price")).alias("upper_bound"),
+    )
+
+
+def _with_repair(raw: DataFrame, sigmas: float, stats: DataFrame | None = None) -> DataFrame:
     """Valid bronze rows joined to their code's statistics, with the repaired value.
 
     The statistics have one row per product code; they are materialised, and broadcast when
     their size is checked small, so the facts are never shuffled on a skewed code.
     """
-    stats = broadcast_if_small(unit_price_stats(raw, sigmas), MAX_BROADCAST_CODES)
+    stats = broadcast_if_small(unit_price_stats(raw, sigmas) if stats is None else stats, MAX_BROADCAST_CODES)
     valid = raw.filter(trade_is_valid())
     joined = valid.join(stats, valid["ncmCode"] == stats["product_code"], "left")
     p = unit_price()
@@ -134,15 +160,15 @@ def _with_repair(raw: DataFrame, sigmas: float) -> DataFrame:
     )
 
 
-def repair_price_outliers(raw: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
+def repair_price_outliers(raw: DataFrame, sigmas: float = OUTLIER_SIGMAS, stats: DataFrame | None = None) -> DataFrame:
     """Silver trade: :func:`normalize_trade` with unit-price outliers repaired once.
 
     Per product code, with mean ``m`` and sample deviation ``s`` of value/weight over all valid
     rows (outliers included), a row whose unit price is strictly outside ``m ± sigmas·s`` gets
     ``value_usd = m · weight_kg``. A NULL ``s`` changes nothing; no row is dropped and weights
-    never change.
+    never change. ``stats``, as of :func:`unit_price_stats`, may cover more rows than ``raw`` has.
     """
-    return _silver_select(_with_repair(raw, sigmas))
+    return _silver_select(_with_repair(raw, sigmas, stats))
 
 
 def _silver_select(rep: DataFrame) -> DataFrame:
@@ -204,6 +230,21 @@ def production_by_substance(raw: DataFrame) -> DataFrame:
     )
 
 
+def normalize_industry(raw: DataFrame) -> DataFrame:
+    """Typed silver rows of industrial statistics: one per bronze row, in the unit that the source gives.
+
+    The year is NULL unless its text has exactly four digits, and the value unless its text is a plain
+    number (``-``, ``...`` and ``X`` stand for missing values).
+    """
+    year = strip_blanks("D1N")
+    return raw.select(
+        F.when(year.rlike("^[0-9]{4}$"), year.cast("int")).alias("year"),
+        F.col("D2N").alias("variable"),
+        parse_plain_number("V").alias("value"),
+        F.col("MN").alias("unit"),
+    )
+
+
 def normalize_bulletin(raw: DataFrame, decimal_separator: str = ".") -> DataFrame:
     """Typed silver bulletin rows: one per bronze line, measures read as numbers.
 

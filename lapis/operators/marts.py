@@ -37,19 +37,29 @@ def fallback_rate(fx_monthly: DataFrame):
 def convert_currency(trade: DataFrame, fx_monthly: DataFrame) -> DataFrame:
     """The exports mart: silver trade summed by its nine dimensions and converted to reais.
 
-    Trade is summed first (partial aggregation on the executors), then joined on ``period`` with
-    the monthly rates, which are small and broadcast after a size check. A month without a rate
-    uses :func:`fallback_rate`, one constant rather than a nearest month. NULL is a value of its
-    own in every dimension.
+    Trade is summed before its rates are looked up. NULL is a value of its own in every dimension.
     """
+    return apply_rates(sum_exports(trade), fx_monthly)
+
+
+def sum_exports(trade: DataFrame) -> DataFrame:
+    """Value and weight of silver trade by the nine dimensions of the exports mart."""
     # ``period`` follows from year and month, so it is rebuilt after the aggregation instead of
     # being hashed and shuffled as a ninth key.
     keys = [d for d in EXPORT_DIMENSIONS if d != "period"]
-    summed = (
+    return (
         trade.groupBy(*keys)
         .agg(F.sum("value_usd").alias("value_usd"), F.sum("weight_kg").alias("weight_kg"))
         .withColumn("period", month_period("year", "month"))
     )
+
+
+def apply_rates(summed: DataFrame, fx_monthly: DataFrame) -> DataFrame:
+    """The exports mart from its sums: each month's value at the month's rate.
+
+    Monthly rates are small and broadcast after a size check. A month without a rate uses
+    :func:`fallback_rate`, one constant rather than a nearest month.
+    """
     rates = broadcast_if_small(
         fx_monthly.select(F.col("period").alias("_fx_period"), F.col("avg_rate").alias("_rate")),
         MAX_BROADCAST_MONTHS,

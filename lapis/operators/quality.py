@@ -55,6 +55,21 @@ def table_row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Da
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def table_controls(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows and a control total of each named table: the sum of its first column of doubles.
+
+    The total ignores nulls; it is null if there is no such column or no value in it.
+    """
+    def control(name: str, df: DataFrame) -> DataFrame:
+        first = next((c for c, kind in df.dtypes if kind == "double"), None)
+        total = F.sum(first) if first else F.lit(None)
+        return df.agg(F.count(F.lit(1)).alias("row_count"), total.cast("double").alias("control_total")).select(
+            F.lit(name).alias("table_name"), "row_count", "control_total"
+        )
+
+    return reduce(lambda a, b: a.unionByName(b), (control(name, df) for name, df in tables.items()))
+
+
 def destination_name_variants(trade: DataFrame) -> DataFrame:
     """Destination codes written with two or more distinct names, with those names.
 

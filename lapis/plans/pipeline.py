@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapis import schemas
 from lapis.operators import cleaning, marts, metrics, quality
-from lapis.sources.storage import exists, new_work_root, publish_table, read_bronze, read_published, read_table, read_version
+from lapis.sources.snapshots import TableSet, commit_set, current_set
+from lapis.sources.storage import exists, list_dirs, new_work_root, publish_table, read_bronze, read_table, read_version
 
 BRONZE_TABLES = ("trade_bronze", "fx_bronze", "production_bronze", "bulletin_bronze")
 
@@ -84,15 +85,25 @@ class Pipeline:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Pipeline:
-        """The marts that a transform published under ``folder``, or else its landed tables."""
-        marts_there = published_marts(spark, folder)
-        if not marts_there:
+        """The marts that a transform published under ``folder``, or else its landed tables.
+
+        Over published marts, a table that was not published is built from those that were; if that
+        is not possible, :class:`MissingInput` is raised.
+        """
+        if current_set(spark, folder) is None:
+            if any(n in list_dirs(spark, folder) for n, _ in TRANSFORM_STAGES):
+                raise MissingInput(f"no transform has published all its tables under {folder}")
             return cls.from_source_dir(spark, folder)
-        empty = (spark.createDataFrame([], schemas.TABLES[t]) for t in (*BRONZE_TABLES, "markets"))
-        p = cls(spark, *empty, published=frozenset(marts_there))
-        p.__dict__.update(marts_there)
+        p = cls.__new__(cls)
+        marts_there = published_marts(spark, folder)
+        p.__dict__.update(marts_there, spark=spark, raw_keywords=metrics.RAW_PRODUCT_KEYWORDS, published=frozenset(marts_there))
         return p
 
+    def __getattr__(self, name: str):
+        if name in (*BRONZE_TABLES, "markets"):
+            raise MissingInput(f"{name} is needed, and only published tables are there")
+        raise AttributeError(name)
+
     def materialize(self, *names: str) -> Pipeline:
         """Write the named tables once as Parquet, for jobs that read them several times.
 
@@ -240,20 +251,39 @@ def run_transform_job(
     on_published: Callable[[str, str], None] | None = None,
     max_concurrent_jobs: int = 4,
 ) -> DataFrame:
-    """Publish every silver, gold and metric table, then report the row count of each.
-
-    Fails when there are no trade rows. Without bulletin rows the price tables are skipped and
-    the rest still runs. Each table is replaced all-or-nothing, so a stopped run can simply be
-    started again: the rerun writes complete new versions and nothing of the stopped attempt is
-    read. Every stage reads its inputs back from the tables already published, which keeps
-    lineage short. Independent tables are published by up to ``max_concurrent_jobs`` concurrent
-    Spark jobs. ``on_published(name, path)`` is called after each table is committed.
+    """Publish every silver, gold and metric table as one set, then report the row count of each.
+
+    Fails when there are no trade rows, or none that is valid. Without bulletin rows the price tables
+    are skipped and the rest still runs. Readers see the new tables once all are written; after a stop
+    they still have the previous set, and the job can simply be started again. ``on_published(name,
+    path)`` is called after each table is written.
     """
     spark = pipeline.spark
     if pipeline.trade_bronze.limit(1).count() == 0:
         raise MissingInput("the bronze trade table has no rows")
+    if pipeline.trade_bronze.filter(cleaning.trade_is_valid()).isEmpty():
+        raise MissingInput("the bronze trade table has no valid rows")
+    tables = TableSet(out_root.rstrip("/"))
     has_bulletins = pipeline.bulletin_bronze.limit(1).count() > 0
-    done: dict[str, DataFrame] = {}
+    done = publish_stages(pipeline, tables, {}, has_bulletins, on_published, max_concurrent_jobs)
+    commit_set(spark, tables)
+    return quality.table_row_counts(spark, {n: done[n] for n, _ in TRANSFORM_STAGES if n in done})
+
+
+def publish_stages(
+    pipeline: Pipeline,
+    tables: TableSet,
+    done: dict[str, DataFrame],
+    has_bulletins: bool,
+    on_published: Callable[[str, str], None] | None = None,
+    max_concurrent_jobs: int = 4,
+) -> dict[str, DataFrame]:
+    """Write the tables that ``done`` lacks, add them to the set ``tables``, and return all, read back.
+
+    Every stage reads its inputs back from the tables already written, which keeps lineage short.
+    Independent tables are written by up to ``max_concurrent_jobs`` concurrent Spark jobs.
+    """
+    spark, done = pipeline.spark, dict(done)
     # Jobs started from worker threads keep the caller's job group, description and scheduler
     # pool, so cancelling the caller's group also stops them.
     sc = spark.sparkContext
@@ -264,35 +294,37 @@ def run_transform_job(
             if value is not None:
                 sc.setLocalProperty(key, value)
         df = build(_published_pipeline(pipeline, inputs))
-        path = publish_table(df, out_root, name, PARTITIONING.get(name))
+        path = publish_table(df, tables.root, name, PARTITIONING.get(name))
         if on_published is not None:
             on_published(name, path)
-        return name, read_version(spark, path, df.schema)
+        return name, path, df.schema
 
     with ThreadPoolExecutor(max_workers=max_concurrent_jobs) as pool:
         for wave in TRANSFORM_WAVES:
-            stages = [(n, b) for n, b in wave if has_bulletins or n not in PRICE_TABLES]
+            stages = [(n, b) for n, b in wave if n not in done and (has_bulletins or n not in PRICE_TABLES)]
             inputs = dict(done)
             futures = [pool.submit(publish, n, b, inputs) for n, b in stages]
             # Every table of the wave is waited for; the first failure is raised afterwards.
             wait(futures)
             for f in futures:
-                name, table = f.result()
-                done[name] = table
-    ordered = {n: done[n] for n, _ in TRANSFORM_STAGES if n in done}
-    return quality.table_row_counts(spark, ordered)
+                name, path, schema = f.result()
+                tables.add(name, schema, path)
+                done[name] = read_version(spark, path, schema)
+    return done
 
 
 def published_marts(spark: SparkSession, root: str, names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
-    """The newest committed version of each published table under ``root``."""
-    wanted = names or tuple(n for n, _ in TRANSFORM_STAGES)
-    out = {}
-    for n in wanted:
-        try:
-            out[n] = read_published(spark, root, n)
-        except FileNotFoundError:
-            continue
-    return out
+    """The tables of the newest complete set under ``root``, all from the same run.
+
+    Raises :class:`MissingInput` when no set is complete, or when it lacks one of ``names``.
+    """
+    tables = current_set(spark, root)
+    if tables is None:
+        raise MissingInput(f"no transform has published all its tables under {root}")
+    missing = [n for n in names or () if n not in tables.folders]
+    if missing:
+        raise MissingInput(f"{missing[0]} was not published under {root}")
+    return {n: tables.read(spark, n) for n in names or tables.folders}
 
 
 def query_marts(spark: SparkSession, root: str, sql: str, args: dict | None = None) -> DataFrame:

@@ -15,10 +15,11 @@ stores or a local disk.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
     if not path:
-        if not spark.sparkContext.master.startswith("local["):
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         # The context keeps the folder below.
         path = tempfile.mkdtemp(prefix="lapis-checkpoints-")
@@ -83,6 +84,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_path(spark, path)))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path`` (empty when it does not exist)."""
+    fs = _fs(spark, path)
+    p = _path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs = _fs(spark, path)
@@ -173,13 +181,15 @@ def land_batches(
     name: str,
     batch_col: str = "batch_id",
     on_batch: Callable[[int], None] | None = None,
+    within: Sequence[str] = (),
 ) -> list[int]:
     """Append batches to a bronze table; each batch lands whole or not at all.
 
     Rows of batches already present are skipped, so calling this again after a stop lands only
     what is missing. All new batches are written by one Spark job into a staging folder and then
     moved into place one folder per batch. Returns the batch ids landed by this call;
-    ``on_batch(batch_id)`` is called after each batch is in place.
+    ``on_batch(batch_id)`` is called after each batch is in place. A batch's rows are parted further by
+    the columns ``within``.
     """
     spark = df.sparkSession
     table_dir = f"{root}/{name}"
@@ -189,7 +199,7 @@ def land_batches(
         done_df = spark.createDataFrame([(b,) for b in done], T.StructType([T.StructField(batch_col, T.LongType())]))
         todo = df.join(done_df, batch_col, "left_anti")
     staging = f"{table_dir}/{STAGING_DIR}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    todo.write.mode("errorifexists").partitionBy(batch_col).parquet(staging)
+    todo.write.mode("errorifexists").partitionBy(batch_col, *within).parquet(staging)
     moved = []
     for d in list_dirs(spark, staging):
         if not d.startswith(f"{batch_col}="):
@@ -263,6 +273,7 @@ __all__ = [
     "land_batches",
     "landed_batches",
     "list_dirs",
+    "list_names",
     "new_work_root",
     "publish_table",
     "read_bronze",

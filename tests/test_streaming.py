@@ -141,3 +141,39 @@ def test_stream_resumes_from_its_checkpoint(spark):
         f"WHERE ncmCode IS NOT NULL AND metricFOB > 0 AND metricKG > 0").fetchone()[0]
     assert 0 < n_first < expected
     assert second.agg({"n_rows": "sum"}).first()[0] == expected
+
+
+def _controls(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def test_streamed_marts_equal_one_transform(spark):
+    """Batches land in either order and in pieces of several sizes; calls in between change nothing."""
+    from lapis.operators.quality import table_controls
+    from lapis.plans.pipeline import Pipeline, published_marts, run_transform_job
+    from lapis.streaming.marts import FEEDS, stream_all_marts
+
+    src = f"{data_root()}/odd"
+    whole = new_work_root(spark, "test-whole")
+    run_transform_job(Pipeline.from_source_dir(spark, src), whole)
+    expected = published_marts(spark, whole)
+    for order, at_once, calls in (("DESC", None, 3), ("ASC", 5, 1)):
+        landing, root = tempfile.mkdtemp(prefix="landing-marts-"), new_work_root(spark, "test-stream-marts")
+        con = duckdb.connect()
+        con.execute(f"COPY (FROM read_parquet('{src}/markets.parquet')) TO '{landing}/markets.parquet' (FORMAT parquet)")
+        pieces = []
+        for table in FEEDS:
+            batches = con.execute(f"SELECT DISTINCT batch_id FROM read_parquet('{src}/{table}.parquet') ORDER BY 1 {order}").fetchall()
+            size = -(-len(batches) // 6)
+            pieces += [(k, table, [b for b, in batches[k * size : k * size + size]]) for k in range(6) if batches[k * size : k * size + size]]
+        for call in range(calls):
+            for k, table, batches in pieces:
+                if k % calls == call:
+                    con.execute(f"COPY (FROM read_parquet('{src}/{table}.parquet') WHERE batch_id IN {(*batches, -1)}) TO '{landing}/{table}-{k}.parquet' (FORMAT parquet)")
+            got = stream_all_marts(spark, landing, out_root=root, max_files_per_trigger=at_once)
+        assert_same_rows(_controls(got), _controls(table_controls(spark, expected)), got.columns, key=[0])
+        again = stream_all_marts(spark, landing, out_root=root)
+        assert_same_rows(_controls(again), _controls(got), got.columns, key=[0])
+        streamed = published_marts(spark, root)
+        for name in ("exports", "vulnerability", "production"):
+            assert_same_rows(*([tuple(r) for r in t[name].collect()] for t in (streamed, expected)), streamed[name].columns, key=list(range({"exports": 9, "production": 2}.get(name, 1))))
