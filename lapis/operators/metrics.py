@@ -71,6 +71,16 @@ def seasonality(exports: DataFrame) -> DataFrame:
     return per_year.select("year", round_half_away(safe_divide(F.col("sd"), F.col("mean")), 4).alias("cv"))
 
 
+def score_and_level(
+    destination: Column, product: Column, season: Column, weights: tuple[float, float, float] = VULNERABILITY_WEIGHTS
+) -> tuple[Column, Column]:
+    """Vulnerability score, to 4 places, and risk level of rounded components; the level uses the unrounded score."""
+    wd, wp, ws = (F.lit(float(w)) for w in weights)
+    raw = wd * destination + wp * product + ws * F.least(season, F.lit(1.0))
+    level = F.when(raw >= F.lit(HIGH_RISK), F.lit("HIGH")).when(raw >= F.lit(MEDIUM_RISK), F.lit("MEDIUM")).otherwise(F.lit("LOW"))
+    return round_half_away(raw, 4), level
+
+
 def vulnerability_index(
     destination: DataFrame,
     product: DataFrame,
@@ -82,22 +92,16 @@ def vulnerability_index(
     Years present in both concentration tables; missing seasonality counts as 0 (reported
     uncapped, capped at 1 inside the score). The level uses the unrounded score.
     """
-    wd, wp, ws = (F.lit(float(w)) for w in weights)
     joined = destination.join(product, "year").join(season, "year", "left")
     seas = F.coalesce(F.col("cv"), F.lit(0.0))
-    raw = wd * F.col("hhi_destination") + wp * F.col("hhi_product") + ws * F.least(seas, F.lit(1.0))
-    level = (
-        F.when(raw >= F.lit(HIGH_RISK), F.lit("HIGH"))
-        .when(raw >= F.lit(MEDIUM_RISK), F.lit("MEDIUM"))
-        .otherwise(F.lit("LOW"))
-    )
+    score, level = score_and_level(F.col("hhi_destination"), F.col("hhi_product"), seas, weights)
     return joined.select(
         "year",
         "hhi_destination",
         "hhi_product",
         seas.alias("seasonality"),
         "n_countries",
-        round_half_away(raw, 4).alias("score"),
+        score.alias("score"),
         level.alias("risk_level"),
     )
 

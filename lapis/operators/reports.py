@@ -131,16 +131,62 @@ def dimension_values(exports: DataFrame, dims: Sequence[str] | str = FILTER_DIME
 
 
 def overview_kpis(sliced: DataFrame) -> DataFrame:
-    """Headline figures of a slice; no row for an empty slice."""
+    """Headline figures of a slice; no row for an empty slice.
+
+    Of a :func:`selection_cube`, the rows of the mart that it sums are counted.
+    """
+    rows = F.coalesce(F.sum("n_rows"), F.lit(0)) if "n_rows" in sliced.columns else F.count(F.lit(1))
     return sliced.agg(
         F.sum("value_usd").alias("total_usd"),
         F.count_distinct("country").alias("n_countries"),
         F.count_distinct("product").alias("n_products"),
         F.count_distinct("state").alias("n_states"),
-        F.count(F.lit(1)).alias("n_rows"),
+        rows.alias("n_rows"),
     ).filter(F.col("n_rows") > 0)
 
 
+def selection_cube(exports: DataFrame) -> DataFrame:
+    """The exports mart summed by what a dashboard user can choose, with ``n_rows`` of the mart in each sum.
+
+    It answers every selection, and is far smaller than the mart.
+    """
+    return exports.groupBy("year", "month", "country", "product", "state").agg(
+        F.sum("value_usd").alias("value_usd"), F.count(F.lit(1)).alias("n_rows")
+    )
+
+
+def selection_figures(
+    cube: DataFrame, years: Sequence[int] | None, countries: Sequence[str] | None, products: Sequence[str] | None, base_year: int, target_year: int
+) -> DataFrame:
+    """Every figure of one user's selection as ``figure``, ``item``, ``month`` and ``value``.
+
+    The overview figures are those of the chosen slice (see :func:`slice_exports`); the comparison of
+    the two years, by destination, is of all exports. ``month`` is given in the heatmap only.
+    """
+    sliced = slice_exports(cube, years, countries, products)
+
+    def rows(df: DataFrame, figure: str | None, item: str | None, cells: dict[str, tuple[str | None, int | None]]) -> DataFrame:
+        """One row for each of the columns ``cells``, named by its own figure or by ``figure``, with a month."""
+        parts = [
+            F.struct(F.lit(figure or name).alias("figure"), F.lit(month).cast("int").alias("month"), F.col(c).cast("double").alias("value"))
+            for c, (name, month) in cells.items()
+        ]
+        label = F.col(item).cast("string") if item else F.lit(None).cast("string")
+        return df.select(label.alias("item"), F.inline(F.array(*parts))).select("figure", "item", "month", "value")
+
+    value = {"value_usd": (None, None)}
+    parts = [
+        rows(overview_kpis(sliced), None, None, {c: (c, None) for c in ("total_usd", "n_countries", "n_products", "n_states", "n_rows")}),
+        rows(monthly_trend(sliced), "monthly_trend", "period", value),
+        rows(top_countries(sliced), "top_countries", "country", value),
+        rows(product_mix(sliced), "product_mix", "product", value),
+        rows(_value_by(sliced, "state"), "state_breakdown", "state", value),
+        rows(top_country_heatmap(sliced), "top_country_heatmap", "country", {f"m{m:02d}": (None, m) for m in range(1, 13)}),
+        rows(compare_years(cube, ("country",), base_year, target_year), "compare_years", "dim_value", {"change_abs": (None, None)}),
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def approx_overview_kpis(exports: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Headline figures of the whole mart with approximate distinct counts (HyperLogLog++).
 

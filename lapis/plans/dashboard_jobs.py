@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapis.operators import reports
+from lapis.operators import cleaning, metrics, reports
 from lapis.plans.pipeline import Pipeline
 from lapis.sources.storage import checkpoint_root
 
@@ -52,7 +52,9 @@ def slice_exports(spark: SparkSession, source_dir: str, **selection: Sequence) -
 
 def dimension_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Choosable values of the year, destination, product and state filters, in order."""
-    return reports.dimension_values(_pipeline(spark, source_dir).exports)
+    p = Pipeline.from_folder(spark, source_dir)
+    # Repairs change no name, so one pass over the valid rows is enough.
+    return reports.dimension_values(p.exports if "exports" in p.published else cleaning.normalize_trade(p.trade_bronze))
 
 
 def overview_kpis(spark: SparkSession, source_dir: str, **selection: Sequence) -> DataFrame:
@@ -62,7 +64,7 @@ def overview_kpis(spark: SparkSession, source_dir: str, **selection: Sequence) -
 
 def approx_overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline figures of the whole mart with approximate distinct counts."""
-    return reports.approx_overview_kpis(_pipeline(spark, source_dir).exports)
+    return reports.approx_overview_kpis(Pipeline.from_folder(spark, source_dir).exports)
 
 
 def monthly_trend(spark: SparkSession, source_dir: str, **selection: Sequence) -> DataFrame:
@@ -128,7 +130,8 @@ def dashboard_overview(spark: SparkSession, source_dir: str, **selection: Sequen
 
 
 def _compared(spark: SparkSession, source_dir: str, **years: int) -> DataFrame:
-    return reports.compare_years(_pipeline(spark, source_dir).exports, **years)
+    exports = Pipeline.from_folder(spark, source_dir).exports_by("year", *reports.COMPARE_DIMENSIONS)
+    return reports.compare_years(exports, **years)
 
 
 def compare_years(spark: SparkSession, source_dir: str, **years: int) -> DataFrame:
@@ -138,8 +141,8 @@ def compare_years(spark: SparkSession, source_dir: str, **years: int) -> DataFra
 
 def comparison_totals(spark: SparkSession, source_dir: str, **years: int) -> DataFrame:
     """Totals of the two compared years and their change."""
-    p = _pipeline(spark, source_dir)
-    return reports.comparison_totals(reports.compare_years(p.exports, dims=("country",), **years))
+    exports = Pipeline.from_folder(spark, source_dir).exports_by("year", "country")
+    return reports.comparison_totals(reports.compare_years(exports, dims=("country",), **years))
 
 
 def comparison_leaders(spark: SparkSession, source_dir: str, **years: int) -> DataFrame:
@@ -175,7 +178,10 @@ def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def opportunity_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts of scored markets for every status."""
-    return reports.opportunity_kpis(_pipeline(spark, source_dir).opportunities)
+    p = Pipeline.from_folder(spark, source_dir)
+    if not p.published:
+        p.presence = metrics.latest_presence(p.exports_by("year", "country"))
+    return reports.opportunity_kpis(p.opportunities)
 
 
 # ---- price page ------------------------------------------------------------------------------

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapis import schemas
 from lapis.operators import cleaning, marts, metrics, quality
@@ -118,6 +119,17 @@ class Pipeline:
                 self.__dict__[name] = read_version(self.spark, path, df.schema)
         return self
 
+    def exports_by(self, *dims: str) -> DataFrame:
+        """Export value by some dimensions of the exports mart, for figures that need no others.
+
+        Published marts are read as they are. Otherwise silver trade is summed by just these columns and
+        written once, without building the mart.
+        """
+        if "exports" in self.published:
+            return self.exports.select(*dims, "value_usd")
+        df = self.trade.groupBy(*dims).agg(F.sum("value_usd").alias("value_usd"))
+        return read_version(self.spark, publish_table(df, new_work_root(self.spark, "sums"), "exports"), df.schema)
+
     # ---- silver ---------------------------------------------------------------------------
 
     @cached_property

@@ -3,8 +3,8 @@ metric tables.
 
 Every job takes a Spark session and the folder holding the landed tables
 (``<folder>/<table>.parquet``), reads them with explicit schemas and returns a DataFrame.
-Jobs that replace a table publish it under a fresh folder of the session's checkpoint root
-and return the published rows read back from storage.
+Jobs that replace a table do so under ``out_root``, or else write it to a fresh folder of the session's
+checkpoint root, and return the published rows read back from storage.
 """
 
 from __future__ import annotations
@@ -23,27 +23,26 @@ from lapis.plans.pipeline import (
 from lapis.sources.storage import new_work_root, publish_table, read_published
 
 
-def _publish(spark: SparkSession, df: DataFrame, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Replace table ``name`` in a fresh work folder and return it read back."""
-    root = new_work_root(spark, name)
+def _publish(spark: SparkSession, df: DataFrame, name: str, out_root: str | None = None) -> DataFrame:
+    """Replace table ``name`` under ``out_root``, or write it to a fresh work folder, and return it read back."""
+    root = out_root or new_work_root(spark, name)
     publish_table(df, root, name, PARTITIONING.get(name))
-    out = read_published(spark, root, name, df.schema)
-    return out.select(*(columns or df.columns))
+    return read_published(spark, root, name, df.schema)
 
 
 # ---- silver ------------------------------------------------------------------------------
 
 
-def build_trade_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_trade_silver(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """Silver trade: valid bronze rows, typed and renamed, price outliers repaired."""
     p = Pipeline.from_source_dir(spark, source_dir)
-    return _publish(spark, p.trade, "trade")
+    return _publish(spark, p.trade, "trade", out_root)
 
 
-def rejected_trade_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def rejected_trade_rows(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """Quarantine of the bronze trade rows the cleaning drops, with the rule each breaks."""
     p = Pipeline.from_source_dir(spark, source_dir)
-    return _publish(spark, cleaning.rejected_trade_rows(p.trade_bronze), "trade_rejected")
+    return _publish(spark, cleaning.rejected_trade_rows(p.trade_bronze), "trade_rejected", out_root)
 
 
 def repaired_trade_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,112 +63,117 @@ def approx_unit_price_quantiles(spark: SparkSession, source_dir: str) -> DataFra
     return quality.approx_unit_price_quantiles(p.trade_bronze)
 
 
-def build_fx_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_fx_silver(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """Monthly dollar rates from all landed daily quotes."""
     p = Pipeline.from_source_dir(spark, source_dir)
-    return _publish(spark, p.fx_monthly, "fx_monthly")
+    return _publish(spark, p.fx_monthly, "fx_monthly", out_root)
 
 
-def build_production_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_production_silver(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """Mineral production per year and substance."""
     p = Pipeline.from_source_dir(spark, source_dir)
-    return _publish(spark, p.production, "production")
+    return _publish(spark, p.production, "production", out_root)
 
 
-def build_bulletin_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_bulletin_silver(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """Typed bulletin rows from landed bulletin lines."""
     p = Pipeline.from_source_dir(spark, source_dir)
-    return _publish(spark, p.bulletin, "bulletin")
+    return _publish(spark, p.bulletin, "bulletin", out_root)
 
 
 # ---- gold --------------------------------------------------------------------------------
 
 
-def build_exports_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_exports_gold(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """The exports mart, converted to reais, partitioned by year."""
     p = Pipeline.from_source_dir(spark, source_dir)
     if p.trade_bronze.limit(1).count() == 0:
         raise MissingInput("silver trade is missing: the bronze trade table has no rows")
-    return _publish(spark, p.exports, "exports")
+    return _publish(spark, p.exports, "exports", out_root)
 
 
-def build_annual_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_annual_totals(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """Yearly dollar, real and tonne totals with distinct destination and product code counts."""
     p = Pipeline.from_source_dir(spark, source_dir)
-    return _publish(spark, p.annual_totals, "annual_totals")
+    return _publish(spark, p.annual_totals, "annual_totals", out_root)
 
 
-def build_destination_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_destination_ranking(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """Destinations ranked within each year by value, with their percent of the year."""
     p = Pipeline.from_source_dir(spark, source_dir)
-    return _publish(spark, p.ranking, "ranking")
+    return _publish(spark, p.ranking, "ranking", out_root)
 
 
-def build_product_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_product_prices(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """Monthly product prices; not built (empty result) when there are no bulletin rows."""
     p = Pipeline.from_source_dir(spark, source_dir)
     if p.bulletin_bronze.limit(1).count() == 0:
         return p.prices
-    return _publish(spark, p.prices, "prices")
+    return _publish(spark, p.prices, "prices", out_root)
 
 
 # ---- metrics -----------------------------------------------------------------------------
 
 
-def destination_hhi(spark: SparkSession, source_dir: str) -> DataFrame:
+def _with_presence(spark: SparkSession, source_dir: str) -> Pipeline:
+    """Inputs of figures on current presence, which needs no more of exports than years and names."""
+    p = Pipeline.from_source_dir(spark, source_dir)
+    p.presence = metrics.latest_presence(p.exports_by("year", "country"))
+    return p
+
+
+def destination_hhi(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """Yearly Herfindahl concentration over destination names, with their number."""
     p = Pipeline.from_source_dir(spark, source_dir)
-    return _publish(spark, p.hhi_destination, "hhi_destination")
+    return _publish(spark, p.hhi_destination, "hhi_destination", out_root)
 
 
-def product_hhi(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_hhi(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """Yearly Herfindahl concentration over product descriptions."""
     p = Pipeline.from_source_dir(spark, source_dir)
-    return _publish(spark, p.hhi_product, "hhi_product")
+    return _publish(spark, p.hhi_product, "hhi_product", out_root)
 
 
-def export_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+def export_seasonality(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """Yearly coefficient of variation of monthly export totals."""
     p = Pipeline.from_source_dir(spark, source_dir)
-    return _publish(spark, p.seasonality, "seasonality")
+    return _publish(spark, p.seasonality, "seasonality", out_root)
 
 
-def compute_vulnerability_index(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Yearly vulnerability score and risk level (the exports mart is materialised once)."""
-    p = Pipeline.from_source_dir(spark, source_dir).materialize("exports")
-    return _publish(spark, p.vulnerability, "vulnerability")
+def compute_vulnerability_index(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Yearly vulnerability score and risk level from exports summed by what it needs."""
+    p = Pipeline.from_source_dir(spark, source_dir)
+    p.exports = p.exports_by("year", "month", "country", "product")
+    return _publish(spark, p.vulnerability, "vulnerability", out_root)
 
 
-def latest_presence(spark: SparkSession, source_dir: str) -> DataFrame:
+def latest_presence(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """Export value per destination name in the latest year of the mart."""
-    p = Pipeline.from_source_dir(spark, source_dir).materialize("exports")
-    return _publish(spark, p.presence, "presence")
+    p = _with_presence(spark, source_dir)
+    return _publish(spark, p.presence, "presence", out_root)
 
 
-def compute_opportunity_radar(spark: SparkSession, source_dir: str) -> DataFrame:
+def compute_opportunity_radar(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """Target markets matched to destinations, scored and classified by exploration."""
-    p = Pipeline.from_source_dir(spark, source_dir).materialize("exports")
-    return _publish(spark, p.opportunities, "opportunities")
+    p = _with_presence(spark, source_dir)
+    return _publish(spark, p.opportunities, "opportunities", out_root)
 
 
 def market_potential(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each scored market's reachable potential beside current presence, and the gap."""
-    p = Pipeline.from_source_dir(spark, source_dir).materialize("exports")
-    from lapis.operators.metrics import market_potential as potential
-
-    return potential(p.opportunities)
+    return metrics.market_potential(_with_presence(spark, source_dir).opportunities)
 
 
-def compute_price_appreciation(spark: SparkSession, source_dir: str) -> DataFrame:
+def compute_price_appreciation(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """Product prices against twelve rows earlier, with the raw/processed category."""
     p = Pipeline.from_source_dir(spark, source_dir)
-    return _publish(spark, p.appreciation, "appreciation")
+    return _publish(spark, p.appreciation, "appreciation", out_root)
 
 
-def compute_upgrading_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+def compute_upgrading_ratio(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """Monthly ratio of mean processed price to mean raw price."""
     p = Pipeline.from_source_dir(spark, source_dir)
-    return _publish(spark, p.upgrading, "upgrading")
+    return _publish(spark, p.upgrading, "upgrading", out_root)
 
 
 def production_trend(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -166,13 +166,50 @@ def read_version(spark: SparkSession, path: str, schema: T.StructType | None = N
 # --------------------------------------------------------------------------------------------
 
 
+def landed_parts(spark: SparkSession, root: str, name: str, cols: Sequence[str]) -> list[tuple[int, ...]]:
+    """Values of ``cols`` for every part of a bronze table that is in place."""
+    found: list[tuple[tuple[int, ...], str]] = [((), f"{root}/{name}")]
+    for col in cols:
+        found = [
+            ((*key, int(d.split("=", 1)[1])), f"{path}/{d}")
+            for key, path in found for d in list_dirs(spark, path) if d.startswith(f"{col}=")
+        ]
+    return sorted(key for key, _ in found)
+
+
 def landed_batches(spark: SparkSession, root: str, name: str, batch_col: str = "batch_id") -> list[int]:
     """Batch ids already landed in a bronze table."""
-    out = []
-    for d in list_dirs(spark, f"{root}/{name}"):
-        if d.startswith(f"{batch_col}="):
-            out.append(int(d.split("=", 1)[1]))
-    return sorted(out)
+    return [key for key, in landed_parts(spark, root, name, (batch_col,))]
+
+
+def land_parts(
+    df: DataFrame, root: str, name: str, cols: Sequence[str],
+    on_part: Callable[[tuple[int, ...]], None] | None = None, within: Sequence[str] = (),
+) -> list[tuple[int, ...]]:
+    """Append parts, told apart by the columns ``cols``, to a bronze table; each lands whole or not at all.
+
+    Rows of parts already present are skipped, so calling this again after a stop lands only what is
+    missing. All new parts are written by one Spark job into a staging folder and then moved into place
+    one folder per part. Returns the parts landed by this call; ``on_part`` is called after each is in
+    place. A part's rows are divided further by the columns ``within``.
+    """
+    spark = df.sparkSession
+    table_dir = f"{root}/{name}"
+    done = landed_parts(spark, root, name, cols)
+    todo = df
+    if done:
+        done_df = spark.createDataFrame(done, T.StructType([T.StructField(c, T.LongType()) for c in cols]))
+        todo = df.join(done_df, list(cols), "left_anti")
+    staging = f"{STAGING_DIR}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    todo.write.mode("errorifexists").partitionBy(*cols, *within).parquet(f"{table_dir}/{staging}")
+    moved = []
+    for key in landed_parts(spark, table_dir, staging, cols):
+        folder = "/".join(f"{c}={v}" for c, v in zip(cols, key))
+        if not exists(spark, f"{table_dir}/{folder}") and _rename(spark, f"{table_dir}/{staging}/{folder}", f"{table_dir}/{folder}"):
+            moved.append(key)
+            if on_part is not None:
+                on_part(key)
+    return moved
 
 
 def land_batches(
@@ -183,36 +220,9 @@ def land_batches(
     on_batch: Callable[[int], None] | None = None,
     within: Sequence[str] = (),
 ) -> list[int]:
-    """Append batches to a bronze table; each batch lands whole or not at all.
-
-    Rows of batches already present are skipped, so calling this again after a stop lands only
-    what is missing. All new batches are written by one Spark job into a staging folder and then
-    moved into place one folder per batch. Returns the batch ids landed by this call;
-    ``on_batch(batch_id)`` is called after each batch is in place. A batch's rows are parted further by
-    the columns ``within``.
-    """
-    spark = df.sparkSession
-    table_dir = f"{root}/{name}"
-    done = landed_batches(spark, root, name, batch_col)
-    todo = df
-    if done:
-        done_df = spark.createDataFrame([(b,) for b in done], T.StructType([T.StructField(batch_col, T.LongType())]))
-        todo = df.join(done_df, batch_col, "left_anti")
-    staging = f"{table_dir}/{STAGING_DIR}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    todo.write.mode("errorifexists").partitionBy(batch_col, *within).parquet(staging)
-    moved = []
-    for d in list_dirs(spark, staging):
-        if not d.startswith(f"{batch_col}="):
-            continue
-        target = f"{table_dir}/{d}"
-        if exists(spark, target):
-            continue
-        if _rename(spark, f"{staging}/{d}", target):
-            batch = int(d.split("=", 1)[1])
-            moved.append(batch)
-            if on_batch is not None:
-                on_batch(batch)
-    return sorted(moved)
+    """Append batches to a bronze table, as :func:`land_parts` does; returns the ids that landed."""
+    hook = None if on_batch is None else lambda key: on_batch(key[0])
+    return [key for key, in land_parts(df, root, name, (batch_col,), hook, within)]
 
 
 def read_bronze(
@@ -271,7 +281,9 @@ __all__ = [
     "current_version",
     "exists",
     "land_batches",
+    "land_parts",
     "landed_batches",
+    "landed_parts",
     "list_dirs",
     "list_names",
     "new_work_root",

@@ -27,7 +27,8 @@ from lapis.sources import payloads as P
 from lapis.sources.storage import (
     current_version,
     land_batches,
-    landed_batches,
+    land_parts,
+    landed_parts,
     new_work_root,
     publish_table,
     read_bronze,
@@ -227,28 +228,33 @@ def _settled(per_run: DataFrame) -> DataFrame:
     return per_run.filter(F.col("best").isNotNull() & (lower_failed == F.col("best") - 1))
 
 
-def _rows_of_runs(spark: SparkSession, state_root: str, observations: DataFrame, runs: DataFrame,
-                  bronze_root: str) -> DataFrame:
-    """Decoded rows of the chosen attempt of each run in ``runs`` that is not yet in bronze.
+def _rows_of_runs(spark: SparkSession, state_root: str, chosen: DataFrame, bronze_root: str) -> DataFrame:
+    """Decoded rows, with their ``epoch``, of the ``chosen`` payloads that are not yet in bronze.
 
-    Every payload of the attempt counts. Only the epochs that hold one are read.
+    Every payload of a run's chosen attempt counts. Only the epochs that hold one are read.
     """
-    done = spark.createDataFrame([(b,) for b in landed_batches(spark, bronze_root, "trade_bronze")], "run_id bigint")
-    chosen = observations.filter("accepted").join(
-        runs.select("run_id", F.col("best").alias("attempt")), ["run_id", "attempt"], "left_semi"
-    ).join(done, "run_id", "left_anti")
+    done = spark.createDataFrame(landed_parts(spark, bronze_root, "trade_bronze", ("batch_id", "epoch")), "run_id bigint, epoch bigint")
+    missing = chosen.join(done, ["run_id", "epoch"], "left_anti")
     bodies = read_bronze(spark, state_root, CANDIDATES, _CANDIDATE_SCHEMA, batch_col="epoch")
-    picked = bodies.join(chosen.select("epoch", "run_id", "attempt"), ["epoch", "run_id", "attempt"], "left_semi")
-    return P.decode_envelope_json(picked.withColumn("feed", F.lit(P.TRADE_FEED)))
+    picked = bodies.join(missing, ["epoch", "run_id", "attempt"], "left_semi")
+    return P.decode_envelope_json(picked.withColumn("feed", F.lit(P.TRADE_FEED)), keep=("epoch",))
+
+
+def _chosen(observations: DataFrame, runs: DataFrame) -> DataFrame:
+    """``run_id``, ``attempt`` and ``epoch`` of the usable payloads of each run's lowest usable attempt."""
+    best = runs.select("run_id", F.col("best").alias("attempt"))
+    return observations.filter("accepted").join(best, ["run_id", "attempt"], "left_semi").select("run_id", "attempt", "epoch").distinct()
 
 
 def stream_trade_payload_batches(payload_stream: DataFrame, bronze_root: str, checkpoint: str) -> None:
-    """Run the trade-payload stream over the available input and land every run once.
+    """Run the trade-payload stream over the available input and land every payload once.
 
     Each micro-batch records the trade attempts it saw and the bodies of the usable ones (one
     all-or-nothing batch per epoch, so a replayed epoch is not recorded twice), then re-decides
-    only the runs it touched and lands those that became settled. Runs that still wait for a lower
-    attempt do not land; :func:`read_trade_stream` adds what they have so far.
+    only the runs it touched and lands those that became settled. A run's payloads land in parts, one for
+    each epoch that brought some, so those that arrive late are added. Runs that still wait for a lower
+    attempt do not land; :func:`read_trade_stream` adds what they have so far. It also leaves out parts of
+    an attempt that a lower one replaced, which can happen if that one had failed before.
     """
     spark = payload_stream.sparkSession
     state_root = f"{checkpoint}/state"
@@ -268,8 +274,8 @@ def stream_trade_payload_batches(payload_stream: DataFrame, bronze_root: str, ch
         obs = read_bronze(spark, state_root, OBSERVATIONS, _OBS_SCHEMA, batch_col="epoch")
         touched = obs.filter(F.col("epoch") == epoch_id).select("run_id").distinct()
         relevant = obs.join(touched, "run_id", "left_semi")
-        rows = _rows_of_runs(spark, state_root, relevant, _settled(_best_attempts(relevant)), bronze_root)
-        land_batches(rows, bronze_root, "trade_bronze")
+        rows = _rows_of_runs(spark, state_root, _chosen(relevant, _settled(_best_attempts(relevant))), bronze_root)
+        land_parts(rows, bronze_root, "trade_bronze", ("batch_id", "epoch"))
 
     query = (
         payload_stream.writeStream.foreachBatch(write)
@@ -288,9 +294,12 @@ def read_trade_stream(spark: SparkSession, bronze_root: str, checkpoint: str) ->
     """
     state_root = f"{checkpoint}/state"
     obs = read_bronze(spark, state_root, OBSERVATIONS, _OBS_SCHEMA, batch_col="epoch")
-    waiting = _rows_of_runs(spark, state_root, obs, _best_attempts(obs).filter("best is not null"), bronze_root)
-    landed = read_bronze(spark, bronze_root, "trade_bronze", schemas.TRADE_BRONZE)
-    return landed.unionByName(waiting.select(*landed.columns))
+    chosen = _chosen(obs, _best_attempts(obs).filter("best is not null"))
+    waiting = _rows_of_runs(spark, state_root, chosen, bronze_root)
+    parted = T.StructType([*schemas.TRADE_BRONZE.fields, T.StructField("epoch", T.LongType())])
+    landed = read_bronze(spark, bronze_root, "trade_bronze", parted)
+    current = landed.join(chosen.select(F.col("run_id").alias("batch_id"), "epoch"), ["batch_id", "epoch"], "left_semi")
+    return current.unionByName(waiting).select(*schemas.TRADE_BRONZE.fieldNames())
 
 
 def stream_trade_payloads(spark: SparkSession, source_dir: str, file_glob: str = "landed_payloads*.parquet",

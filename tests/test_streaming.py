@@ -117,6 +117,20 @@ def test_lower_attempt_wins_after_a_resume(spark):
     assert values() == [111, 112]
 
 
+def test_late_payloads_join_a_landed_run(spark):
+    """Made-up payloads: a second one of the chosen attempt arrives later, then a lower attempt that had failed."""
+    t = dt.datetime(2024, 1, 1)
+    body = lambda v: json.dumps({"data": {"list": [{"year": 2024, "month": 1, "ncmCode": "68021000", "metricFOB": v, "metricKG": 1}]}})
+    landing, root = tempfile.mkdtemp(prefix="landing-more-"), new_work_root(spark, "test-stream-more")
+    files = [[(1, 1, "comex", 1, 500, t, None), (2, 1, "comex", 2, 200, t, body(111))], [(3, 1, "comex", 2, 200, t, body(222))], [(4, 1, "comex", 1, 200, t, body(7))]]
+    for k, (rows, expected) in enumerate(zip(files, ([111], [111, 222], [7]))):
+        _payload_file(spark, landing, f"landed_payloads-{k}", rows)
+        got = S.stream_trade_payloads(spark, landing, out_root=root)
+        assert sorted(r.metricFOB for r in got.collect()) == expected
+        batch = P.decode_envelope_json(spark.read.schema(schemas.LANDED_PAYLOADS).parquet(landing))
+        assert sorted(r.metricFOB for r in batch.collect()) == expected
+
+
 def test_stream_resumes_from_its_checkpoint(spark):
     src = f"{data_root()}/sf0.001"
     landing = tempfile.mkdtemp(prefix="landing-resume-")
