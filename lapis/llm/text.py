@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Callable, Iterable, Iterator
 
@@ -62,6 +63,21 @@ def in_fold(doc_id: Column, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == 0, F.lit(True))
 
 
+def release_memory() -> None:
+    """Return memory that is no longer used to the system: Spark keeps a Python worker for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
+def orderable(kind: T.DataType) -> bool:
+    """Whether Spark can sort values of this type: all but maps, variants and what holds them."""
+    if isinstance(kind, T.StructType):
+        return all(orderable(f.dataType) for f in kind)
+    return orderable(kind.elementType) if isinstance(kind, T.ArrayType) else not isinstance(kind, (T.MapType, T.VariantType))
+
+
 def map_texts(
     df: DataFrame,
     keep: Iterable[Column | str],
@@ -90,6 +106,10 @@ def map_texts(
                 made = compute(*(c.to_pylist() for c in part.columns[kept:]))
                 new = [x if isinstance(x, pa.Array) else pa.array(x, type=kind) for x, kind in zip(made, kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:kept], *new], names=names)
+                part = made = new = None
+            batch = None
+        del compute
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -107,9 +127,14 @@ def merge_spans(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), F.filter(spans, lambda _: F.lit(False)), add)
 
 
+def prepared_words(text: str) -> bytes:
+    """The text as UTF-8 with A-Z lowered and blanks for all that belongs to no word."""
+    return text.encode("utf-8", "replace").lower().translate(_WORD_BYTES)
+
+
 def words(text: str) -> list[bytes]:
     """The text's words as UTF-8: runs of digits, letters and non-ASCII characters, A-Z lowered."""
-    return text.encode("utf-8", "replace").lower().translate(_WORD_BYTES).split()
+    return prepared_words(text).split()
 
 
 class SpanHash:

@@ -51,6 +51,31 @@ def test_classes_and_links_equal_all_pairs(documents, monkeypatch):
     assert near_duplicates.keep_one_of_each(documents([(None, None), (None, None), (1, "a")])).count() == 2
 
 
+def test_one_row_stays_whatever_else_it_holds(spark):
+    """A map cannot be sorted; a row without an id stays only if no copy has one."""
+    rows = [(None, "a b c", {"k": 1}, "x"), (7, "a b c", {"k": 2}, "y"), (7, "a b c", {"k": 3}, "x"), (None, "else", None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, notes map<string,int>, content string")
+    assert sorted(map(str, near_duplicates.keep_one_of_each(table).collect())) == sorted(map(str, [table.collect()[k] for k in (2, 3)]))
+
+
+def test_shingles_of_pieces(monkeypatch):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choice(["a", "Bc", "def,", "é"]) for _ in range(n)) for n in (0, 1, 3, 4, 5, 6, 40, 300)]
+    whole = [near_duplicates.shingles(t) for t in texts]
+    assert [len(x) for x in whole] == [len(shingle_set(t)) for t in texts]
+    for size in (1, 2, 50):
+        monkeypatch.setattr(near_duplicates, "PIECE", size)
+        assert all((near_duplicates.shingles(t) == x).all() for t, x in zip(texts, whole))
+
+
+def test_prefixes_get_shorter_until_enough_is_found():
+    """Pairs that meet in most tries are found by whole labels; many that barely meet need shorter prefixes."""
+    close, far = {32: 1000, 28: 500}, {6: 1000}
+    assert near_duplicates.share_found(close, 0.8, 8) > 0.9999
+    assert near_duplicates.share_found(far, 0.8, 8) < 0.999 < near_duplicates.share_found({8: 1000}, 0.8, 7)
+    assert near_duplicates.share_found({}, 0.8, 8) == near_duplicates.share_found({1: 9}, 0.8, 8) == 1
+
+
 def test_components_of_paths_and_cycles(spark):
     rng = random.Random(11)
     links = [(k, k + 1) for k in range(40)] + [(100, 103), (103, 101), (101, 100), (7, 7)] + [(200, k) for k in range(201, 230)]
