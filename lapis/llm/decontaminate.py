@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapis.llm.text import WORD, map_texts, merge_spans, words
+from lapis.llm.text import WORD, map_texts, merge_spans, stored, words
 
 WINDOW = 10
 
-#: Item text held in one automaton, which takes some 50 bytes for each. More take further passes.
+#: Item text held in one automaton, which takes some 50 bytes for each. More items take further passes, one
+#: after the other, so that neither the driver nor a task ever holds more than one automaton.
 BYTES_AT_ONCE = 2_000_000
 
 SPANS = T.ArrayType(T.StructType([
@@ -171,6 +172,9 @@ def find_items(documents: DataFrame, items: DataFrame, window: int = WINDOW, kee
         fields |= {f"_hits{k}": (SPANS, _SPANS), f"_items{k}": (T.ArrayType(T.StringType()), pa.list_(pa.string()))}
         found = map_texts(found, [*columns, *["_text"] * (k < passes - 1)], F.col("_text"), fields, lambda a=automaton, k=k: _finder(a.value, not k))
         columns += fields
+        if k < passes - 1:
+            found = stored(found, "hits")
+            automaton.destroy()
     hits, names = (F.concat(*(F.col(f"_{x}{k}") for k in range(passes))) for x in ("hits", "items"))
     return found.select(
         *keep, "n_words",
@@ -200,11 +204,14 @@ def remove_items(documents: DataFrame, items: DataFrame, window: int = WINDOW, m
     last. A document more than ``max_share`` of whose words are hit is removed whole. Every other
     text, null ones too, stays as it is.
     """
-    columns = documents.columns
-    found = find_items(documents, items, window, keep=tuple(columns))
+    # The row travels whole, so its columns may have any names.
+    rows = documents.select(F.struct(*documents.columns).alias("_row"), "text")
+    found = find_items(rows, items, window, keep=("_row",))
     found = found.filter(contaminated_words(F.col("hits")) <= max_share * F.col("n_words"))
-    cut = map_texts(found, columns, F.col("text"), {"_kept": (T.StringType(), pa.string())}, lambda: lambda texts, hits: [list(map(_cut, texts, hits))], more=(F.col("hits"),))
-    return cut.select(*(F.when(F.col("text").isNotNull(), F.col("_kept")).alias("text") if c == "text" else c for c in columns))
+    text, fields = F.col("_row.text"), {"_kept": (T.StringType(), pa.string())}
+    cut = map_texts(found, ["_row"], text, fields, lambda: lambda texts, hits: [list(map(_cut, texts, hits))], more=(F.col("hits"),))
+    left = F.when(text.isNotNull(), F.col("_kept")).alias("text")
+    return cut.select(*(left if c == "text" else F.col("_row")[c].alias(c) for c in documents.columns))
 
 
 def _cut(text: str, spans: list[dict]) -> str:

@@ -7,7 +7,6 @@ text writer: the blank lines that end a record are its line separator.
 
 from __future__ import annotations
 
-import gzip
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -21,9 +20,12 @@ END = "\r\n\r\n"
 #: Payloads of fewer bytes are stored again instead of being referred to.
 LEAST_REVISITED = 1000
 
-#: Records in a file. A file is read whole, so this bounds a reading task's memory.
+#: Records in a file, which one task reads record by record.
 RECORDS_IN_FILE = 6000
 
+#: Payload bytes that a reading task hands on together.
+BYTES_AT_ONCE = 1 << 23
+
 _RECORD = {
     "record_id": pa.string(), "type": pa.string(), "concurrent_to": pa.string(), "refers_to": pa.string(),
     "uri": pa.string(), "digest": pa.string(), "head": pa.string(), "payload": pa.binary(),
@@ -86,15 +88,38 @@ def write_captures(pages: DataFrame, path: str) -> None:
     records.write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_IN_FILE).text(path)
 
 
-def parse_records(data: bytes) -> Iterator[tuple]:
-    """The records of an archive, in the order of ``_RECORD``, each as long as it says it is."""
-    at = 0
-    while (start := data.find(b"WARC/", at)) >= 0:
-        end = data.index(b"\r\n\r\n", start)
-        lines = data[start:end].decode("utf-8", "replace").split("\r\n")[1:]
+def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple]:
+    """The records of archives, in the order of ``_RECORD``, each as long as it says it is.
+
+    Archives are given in pieces of any size, one after the other; only one record is held at a time.
+    """
+    pieces, data = iter(pieces), b""
+
+    def more(least: int) -> bool:
+        """Read on until there are so many bytes; False at the end."""
+        nonlocal data
+        size, parts = len(data), [data]
+        while size < least and (piece := next(pieces, None)) is not None:
+            parts.append(piece)
+            size += len(piece)
+        data = b"".join(parts)
+        return size >= least
+
+    while True:
+        while (start := data.find(b"WARC/")) < 0:
+            data = data[-4:]
+            if not more(len(data) + 1):
+                return
+        data = data[start:]
+        while (end := data.find(b"\r\n\r\n")) < 0:
+            if not more(len(data) + 1):
+                raise ValueError("an archive ends within a record")
+        lines = data[:end].decode("utf-8", "replace").split("\r\n")[1:]
         fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        block = data[end + 4 : end + 4 + int(fields["content-length"])]
-        at = end + 4 + len(block)
+        size = end + 4 + int(fields["content-length"])
+        if not more(size):
+            raise ValueError("an archive ends within a record")
+        block, data = data[end + 4 : size], data[size:]
         head, payload = b"", block
         if fields.get("content-type", "").startswith("application/http"):
             head, _, payload = block.partition(b"\r\n\r\n")
@@ -109,14 +134,24 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     it do not move it.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch["content"]:
-                rows = list(parse_records(gzip.decompress(content.as_py())))
-                columns = zip(*rows, strict=True) if rows else [[]] * len(_RECORD)
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, _RECORD.values(), strict=True)], names=list(_RECORD))
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
-    records = files.mapInArrow(run, ", ".join(f"{n} {'binary' if n == 'payload' else 'string'}" for n in _RECORD))
+        # What the reader took for line ends belongs to the records.
+        pieces = (piece + END.encode() for batch in batches for piece in batch["value"].to_pylist())
+        rows, size = [], 0
+
+        def made() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), _RECORD.values(), strict=True)], names=list(_RECORD))
+
+        for row in parse_records(pieces):
+            rows.append(row)
+            size += len(row[-1])
+            if size > BYTES_AT_ONCE or len(rows) == 1000:
+                yield made()
+                rows, size = [], 0
+        if rows:
+            yield made()
+
+    lines = spark.read.option("lineSep", END).option("pathGlobFilter", "*.gz").text(path).select(F.col("value").cast("binary").alias("value"))
+    records = lines.mapInArrow(run, ", ".join(f"{n} {'binary' if n == 'payload' else 'string'}" for n in _RECORD))
     return records.withColumns({"size": F.octet_length("payload").cast("long"), "sha1": F.sha1("payload")})
 
 

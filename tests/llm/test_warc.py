@@ -31,4 +31,23 @@ def test_no_pages(spark, tmp_path):
 
 def test_a_cut_archive_is_an_error():
     with pytest.raises(ValueError):
-        list(warc.parse_records(b"WARC/1.1\r\nWARC-Type: response"))
+        list(warc.parse_records([b"WARC/1.1\r\nWARC-", b"Type: response"]))
+    record = b"WARC/1.1\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\n"
+    with pytest.raises(ValueError):
+        list(warc.parse_records([record, record[:-6]]))
+
+
+def test_only_one_record_is_held():
+    """Records are complete as soon as their pieces are, whatever their size."""
+    record = b"WARC/1.1\r\nContent-Length: 12\r\n\r\nab\r\n\r\nWARC/x\r\n\r\n"
+    read = 0
+
+    def pieces():
+        nonlocal read
+        for k in range(0, 50 * len(record), 3):
+            read = k
+            yield (record * 50)[k : k + 3]
+
+    for n, row in enumerate(warc.parse_records(pieces()), 1):
+        assert row[-1] == b"ab\r\n\r\nWARC/x" and read < n * len(record)
+    assert n == 50
