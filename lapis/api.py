@@ -1,14 +1,14 @@
 """Every operator of the library under one import.
 
 Most names are the operators themselves; a few thin adapters give the shape a caller of the
-dashboard or the jobs expects (a batch id argument, a selection mapping, a keyword list).
+dashboard or the jobs expects (a batch id argument, a keyword list).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapis import schemas
@@ -37,6 +37,8 @@ from lapis.operators.metrics import (
     upgrading_ratio,
     vulnerability_index,
 )
+from lapis.operators.landings import relanded_trade_rows, settled_quotes, settled_trade
+from lapis.operators.names import similar_market_names
 from lapis.operators.quality import (
     approx_unit_price_quantiles,
     batch_inventory,
@@ -71,9 +73,12 @@ from lapis.operators.reports import (
     top_country_heatmap,
     volume_by_category,
 )
+from lapis.operators.scenarios import agreed_names, carried_rates, conform_names, destination_loss
+from lapis.operators.sector import growth_drivers, sector_panorama
 from lapis.plans.pipeline import Pipeline, query_marts, run_transform_job
 from lapis.sources.bulletins import flatten_bulletin_tables, union_batches
 from lapis.sources.payloads import (
+    choose_attempts,
     decode_envelope_json,
     decode_fx_series,
     decode_header_json,
@@ -85,22 +90,6 @@ from lapis.sources.reference import market_reference, stamp_lineage
 from lapis.sources.storage import land_batches, publish_table, read_bronze
 
 
-def first_available_source(attempts: DataFrame, key: Sequence[str], priority: str = "attempt",
-                           ok: Column | None = None) -> DataFrame:
-    """Per ``key``, the attempt of lowest ``priority`` that succeeded (``ok``, default status 200).
-
-    A failed attempt does not block later ones; a key without any good attempt keeps no row.
-    """
-    good = F.coalesce(ok if ok is not None else (F.col("status") == 200), F.lit(False))
-    w = Window.partitionBy(*key)
-    best = F.min(F.when(good, F.col(priority))).over(w)
-    return (
-        attempts.withColumns({"_good": good, "_best": best})
-        .filter(F.col("_good") & (F.col(priority) == F.col("_best")))
-        .drop("_good", "_best")
-    )
-
-
 def append_bronze(df: DataFrame, root: str, name: str, batch_id: int) -> list[int]:
     """Land ``df`` as batch ``batch_id`` of bronze table ``name`` (skipped if already landed)."""
     return land_batches(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), root, name)
@@ -122,20 +111,6 @@ def categorize_product(df: DataFrame, keywords: Iterable[str] = RAW_PRODUCT_KEYW
     return df.withColumn("category", product_category(col, tuple(keywords)))
 
 
-def slice_metrics(df: DataFrame, selections: Mapping[str, Sequence | None]) -> DataFrame:
-    """Rows whose columns are in the chosen lists; ``None`` keeps every non-null value and an
-    empty list keeps nothing (unlike the overview slice)."""
-    out = df
-    for col, values in selections.items():
-        if values is None:
-            out = out.filter(F.col(col).isNotNull())
-        elif len(values) == 0:
-            out = out.filter(F.lit(False))
-        else:
-            out = out.filter(F.coalesce(F.col(col).isin(list(values)), F.lit(False)))
-    return out
-
-
 def price_yoy(prices: DataFrame, lag: int = 12, keywords: Iterable[str] = RAW_PRODUCT_KEYWORDS) -> DataFrame:
     """Each product's price against the one ``lag`` rows earlier (see :func:`price_appreciation`)."""
     return price_appreciation(prices, tuple(keywords), lag)

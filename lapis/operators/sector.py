@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapis.functions.numeric import safe_divide
+from lapis.operators.names import stones_of_products, unaccented_form
 
 #: The industrial statistics' variable for employed persons.
 EMPLOYEES = "Pessoal ocupado"
@@ -64,3 +65,21 @@ def sector_panorama(
     ).filter("_found")
     ratio = safe_divide(F.col("exports_tonnes"), F.col("production_tonnes")).alias("export_ratio")
     return years.select("year", "exports_usd", "exports_tonnes", "score", "avg_rate", "production_tonnes", ratio, "bulletin_usd", "employees")
+
+
+def stone_supply_chain(production: DataFrame, trade: DataFrame, prices: DataFrame) -> DataFrame:
+    """Yearly tonnes mined, exports and bulletin sales of each stone; null is what names no stone.
+
+    Stones are the substances of ``production``. Products of the other two belong to the stone that their
+    name holds (see :func:`lapis.operators.names.stones_of_products`). What a source lacks is null.
+    """
+    trade = trade.groupBy("year", "product").agg((F.sum("weight_kg") / 1000).alias("exported_tonnes"), F.sum("value_usd").alias("exported_usd"))
+    sales = prices.groupBy(F.substring("period", 1, 4).try_cast("int").alias("year"), "product").agg(
+        F.sum("volume_m2").alias("bulletin_m2"), F.sum("value_usd").alias("bulletin_usd")
+    )
+    mined = production.select("year", F.nullif(unaccented_form("substance"), F.lit("")).alias("stone"), F.col("tonnes").alias("mined_tonnes"))
+    stones = mined.select("stone").filter("stone is not null").distinct()
+    known = stones_of_products(trade.select("product").union(sales.select("product")), stones)
+    parts = (mined, trade.join(known, "product", "left").drop("product"), sales.join(known, "product", "left").drop("product"))
+    figures = ("mined_tonnes", "exported_tonnes", "exported_usd", "bulletin_m2", "bulletin_usd")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("year", "stone").agg(*(F.sum(c).alias(c) for c in figures))

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapis.functions.numeric import round_half_away, safe_divide
+from lapis.functions.text import month_period
 from lapis.operators import cleaning, landings, marts, metrics, names, quality, reports, scenarios, sector
 from lapis.plans.ingest_jobs import ingest_industry_feed
 from lapis.plans.pipeline import PARTITIONING, Pipeline
@@ -119,3 +123,37 @@ def dashboard_selection(
         publish_selection_cube(spark, source_dir, root)
         tables = current_set(spark, root)
     return reports.selection_figures(tables.read(spark, CUBE), list(years), list(countries), list(products), base_year, target_year)
+
+
+def figure_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each year's exports and vulnerability looked at the end of every calendar year of landing.
+
+    Each state of knowledge has only the trade rows and quotes landed by then, also for outlier repair and
+    exchange rates. There is one state, and one pass over the trade rows, for each year in which some landed.
+    """
+    p = Pipeline.from_source_dir(spark, source_dir)
+    landed = F.year("ingested_at")
+    states = sorted(r[0] for r in p.trade_bronze.select(landed).distinct().collect())
+    parts = []
+    for before, state in zip([None, *states], states):
+        known = replace(p, trade_bronze=p.trade_bronze.filter(landed <= state), fx_bronze=p.fx_bronze.filter(landed <= state))
+        sums = known.exports_by("year", "month", "country", "product")
+        rates = _written(spark, known.fx_monthly, "fx_monthly")
+        months = sums.groupBy("year", month_period("year", "month").alias("period")).agg(F.sum("value_usd").alias("usd"))
+        rate = F.coalesce("avg_rate", marts.fallback_rate(rates))
+        totals = months.join(rates, "period", "left").groupBy("year").agg(F.sum("usd").alias("total_usd"), F.sum(F.col("usd") * rate).alias("total_local"))
+        index = metrics.vulnerability_index(metrics.hhi_destination(sums), metrics.hhi_product(sums), metrics.seasonality(sums))
+        parts.append(totals.join(index, "year").select(F.lit(state).alias("known_in"), F.lit(before).cast("int").alias("_before"), "year", "total_usd", "total_local", "score", "risk_level"))
+    if not parts:
+        return spark.createDataFrame([], "known_in int, year int, total_usd double, total_local double, score double, risk_level string, revised_pct double")
+    year = Window.partitionBy("year").orderBy("known_in")
+    old = F.when(F.lag("known_in").over(year) == F.col("_before"), F.lag("total_usd").over(year))
+    revised = round_half_away(safe_divide((F.col("total_usd") - old) * 100.0, old), 2)
+    return reduce(lambda a, b: a.unionByName(b), parts).withColumn("revised_pct", revised).drop("_before")
+
+
+def stone_supply_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each stone from quarry to port: tonnes mined, exports and bulletin sales by year."""
+    p = Pipeline.from_source_dir(spark, source_dir)
+    trade = _written(spark, p.trade.groupBy("year", "product").agg(F.sum("weight_kg").alias("weight_kg"), F.sum("value_usd").alias("value_usd")), "trade_products")
+    return sector.stone_supply_chain(_written(spark, p.production, "production"), trade, _written(spark, p.prices, "prices"))

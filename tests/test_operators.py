@@ -441,12 +441,12 @@ def test_api_adapters(spark):
 
     attempts = spark.createDataFrame(
         [(1, 1, 500), (1, 2, 200), (1, 3, 200), (2, 1, 404)], "run_id long, attempt int, status int")
-    got = sorted((r.run_id, r.attempt) for r in api.first_available_source(attempts, ["run_id"]).collect())
+    got = sorted((r.run_id, r.attempt) for r in api.choose_attempts(attempts, F.col("status") == 200, ("run_id",)).collect())
     assert got == [(1, 2)]
     prices = spark.createDataFrame([("Bloco de granito",), ("Placa",), (None,)], "product string")
     cats = [r.category for r in api.categorize_product(prices).collect()]
     assert cats == ["RAW", "PROCESSED", "PROCESSED"]
     rows = spark.createDataFrame([("A", "RAW"), ("B", "PROCESSED"), (None, "RAW")], "product string, category string")
-    assert api.slice_metrics(rows, {"product": None, "category": ["RAW"]}).count() == 1
-    assert api.slice_metrics(rows, {"product": []}).count() == 0
+    assert api.slice_price_metrics(rows, None, ["RAW"]).count() == 1
+    assert api.slice_price_metrics(rows, []).count() == 0
     assert "convert_currency" in api.__all__ and "run_pipeline" in api.__all__
