@@ -4,10 +4,11 @@ Published tables (silver, gold, metrics) are written as versions: ``<root>/<name
 A version counts only once Spark's committer has written its ``_SUCCESS`` marker, so readers
 never see a partly written table; a rerun simply writes a newer version.
 
-Bronze tables are append-only sets of batches: ``<root>/<name>/batch_id=<n>``. A batch is first
-written into a staging folder (hidden from readers by its leading underscore) and then renamed
-into place, one rename per batch, so each batch is all-or-nothing. Batches already in place are
-skipped, which makes landing idempotent and restartable.
+Bronze tables are append-only sets of batches. Each landing writes its batches into a folder of its
+own, ``<root>/<name>/_write=<stamp>-<id>/batch_id=<n>``, and then marks each one with an empty file,
+``<root>/<name>/_landed/batch_id=<n>@<stamp>-<id>``. Readers take only marked batches, so each is
+all-or-nothing; nothing is moved, which object stores cannot do in one step. Batches marked before
+are skipped, which makes landing idempotent and restartable.
 
 All file-system calls go through Hadoop's ``FileSystem`` so the same code runs on HDFS, object
 stores or a local disk.
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUCCESS_MARKER = "_SUCCESS"
-STAGING_DIR = "_staging"
+WRITE_PREFIX = "_write="
+MARKS_DIR = "_landed"
 VERSION_PREFIX = "v"
 
 
@@ -166,15 +168,22 @@ def read_version(spark: SparkSession, path: str, schema: T.StructType | None = N
 # --------------------------------------------------------------------------------------------
 
 
+def part_folders(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    """The folder of every landed part of a bronze table, by the part's name, as ``batch_id=1,epoch=2``.
+
+    Where two landings at the same time marked the same part, the first one's counts for all readers.
+    """
+    marks = sorted(m for m in list_names(spark, f"{root}/{name}/{MARKS_DIR}") if "@" in m and not m.startswith("."))
+    folders: dict[str, str] = {}
+    for part, _, write in (m.partition("@") for m in marks):
+        folders.setdefault(part, f"{root}/{name}/{WRITE_PREFIX}{write}/{part.replace(',', '/')}")
+    return folders
+
+
 def landed_parts(spark: SparkSession, root: str, name: str, cols: Sequence[str]) -> list[tuple[int, ...]]:
-    """Values of ``cols`` for every part of a bronze table that is in place."""
-    found: list[tuple[tuple[int, ...], str]] = [((), f"{root}/{name}")]
-    for col in cols:
-        found = [
-            ((*key, int(d.split("=", 1)[1])), f"{path}/{d}")
-            for key, path in found for d in list_dirs(spark, path) if d.startswith(f"{col}=")
-        ]
-    return sorted(key for key, _ in found)
+    """Values of ``cols`` for every landed part of a bronze table."""
+    parts = (dict(c.split("=", 1) for c in part.split(",")) for part in part_folders(spark, root, name))
+    return sorted({tuple(int(part[c]) for c in cols) for part in parts if part.keys() >= set(cols)})
 
 
 def landed_batches(spark: SparkSession, root: str, name: str, batch_col: str = "batch_id") -> list[int]:
@@ -182,6 +191,17 @@ def landed_batches(spark: SparkSession, root: str, name: str, batch_col: str = "
     return [key for key, in landed_parts(spark, root, name, (batch_col,))]
 
 
+def _written_parts(spark: SparkSession, path: str, cols: Sequence[str]) -> list[tuple[int, ...]]:
+    """Values of ``cols`` for every part that one landing wrote."""
+    found: list[tuple[tuple[int, ...], str]] = [((), path)]
+    for col in cols:
+        found = [
+            ((*key, int(d.split("=", 1)[1])), f"{folder}/{d}")
+            for key, folder in found for d in list_dirs(spark, folder) if d.startswith(f"{col}=")
+        ]
+    return sorted(key for key, _ in found)
+
+
 def land_parts(
     df: DataFrame, root: str, name: str, cols: Sequence[str],
     on_part: Callable[[tuple[int, ...]], None] | None = None, within: Sequence[str] = (),
@@ -189,9 +209,9 @@ def land_parts(
     """Append parts, told apart by the columns ``cols``, to a bronze table; each lands whole or not at all.
 
     Rows of parts already present are skipped, so calling this again after a stop lands only what is
-    missing. All new parts are written by one Spark job into a staging folder and then moved into place
-    one folder per part. Returns the parts landed by this call; ``on_part`` is called after each is in
-    place. A part's rows are divided further by the columns ``within``.
+    missing. One Spark job writes all new parts, and each is then marked as landed. Returns the parts
+    landed by this call; ``on_part`` is called after each. A part's rows are divided further by the
+    columns ``within``.
     """
     spark = df.sparkSession
     table_dir = f"{root}/{name}"
@@ -200,16 +220,19 @@ def land_parts(
     if done:
         done_df = spark.createDataFrame(done, T.StructType([T.StructField(c, T.LongType()) for c in cols]))
         todo = df.join(done_df, list(cols), "left_anti")
-    staging = f"{STAGING_DIR}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    todo.write.mode("errorifexists").partitionBy(*cols, *within).parquet(f"{table_dir}/{staging}")
-    moved = []
-    for key in landed_parts(spark, table_dir, staging, cols):
-        folder = "/".join(f"{c}={v}" for c, v in zip(cols, key))
-        if not exists(spark, f"{table_dir}/{folder}") and _rename(spark, f"{table_dir}/{staging}/{folder}", f"{table_dir}/{folder}"):
-            moved.append(key)
-            if on_part is not None:
-                on_part(key)
-    return moved
+    write = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    todo.write.mode("errorifexists").partitionBy(*cols, *within).parquet(f"{table_dir}/{WRITE_PREFIX}{write}")
+    landed = []
+    done = set(landed_parts(spark, root, name, cols))
+    for key in _written_parts(spark, f"{table_dir}/{WRITE_PREFIX}{write}", cols):
+        if key in done:  # by another landing, meanwhile
+            continue
+        mark = f"{table_dir}/{MARKS_DIR}/{','.join(f'{c}={v}' for c, v in zip(cols, key))}@{write}"
+        _fs(spark, mark).create(_path(spark, mark), False).close()
+        landed.append(key)
+        if on_part is not None:
+            on_part(key)
+    return landed
 
 
 def land_batches(
@@ -238,10 +261,10 @@ def read_bronze(
     An absent table reads as empty. With ``latest_only`` only the batch holding the most recent
     ``ingested_at`` is read (ties go to the greater batch id).
     """
-    table_dir = f"{root}/{name}"
-    if not landed_batches(spark, root, name, batch_col):
+    folders = part_folders(spark, root, name)
+    if not folders:
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("basePath", table_dir).parquet(f"{table_dir}/{batch_col}=*")
+    df = spark.read.schema(schema).option("basePath", f"{root}/{name}").parquet(*folders.values())
     df = df.select(*[f.name for f in schema.fields])
     if latest_only:
         from lapis.operators.quality import latest_batch
@@ -287,6 +310,7 @@ __all__ = [
     "list_dirs",
     "list_names",
     "new_work_root",
+    "part_folders",
     "publish_table",
     "read_bronze",
     "read_published",

@@ -23,7 +23,7 @@ from lapis.functions.numeric import safe_divide
 from lapis.operators import cleaning, marts, quality
 from lapis.plans.pipeline import Pipeline, publish_stages, published_marts
 from lapis.sources.snapshots import TableSet, commit_set, current_set
-from lapis.sources.storage import land_batches, landed_batches, list_dirs, new_work_root, publish_table, read_bronze, read_table
+from lapis.sources.storage import land_batches, landed_batches, list_dirs, new_work_root, part_folders, publish_table, read_bronze, read_table
 from lapis.streaming.jobs import fx_monthly_rows, fx_monthly_state, read_stream
 
 #: Product codes are dealt to so many buckets.
@@ -125,7 +125,8 @@ def refresh_marts(spark: SparkSession, root: str, markets: DataFrame) -> bool:
         return False
     fx = fx_monthly_rows(_state(spark, root, "fx").groupBy("period").agg(F.sum("rate_sum").alias("rate_sum"), F.sum("rate_n").alias("rate_n")))
     tables = TableSet(root, notes={"epochs": seen})
-    touched = sorted({int(d.rpartition("=")[2]) for epoch in new["trade_rows"] for d in list_dirs(spark, f"{state}/trade_rows/epoch={epoch}") if d.startswith("bucket=")})
+    rows_of = part_folders(spark, state, "trade_rows")
+    touched = sorted({int(d.rpartition("=")[2]) for epoch in new["trade_rows"] for d in list_dirs(spark, rows_of[f"epoch={epoch}"]) if d.startswith("bucket=")})
 
     # Trade: repair the codes of touched buckets, with the statistics of all rows.
     rows = _state(spark, root, "trade_rows").filter(F.col("bucket").isin(touched))
@@ -147,7 +148,8 @@ def refresh_marts(spark: SparkSession, root: str, markets: DataFrame) -> bool:
     tables.add("exports", exports.schema, *_write_buckets(exports, root, "exports"), *rest)
 
     bulletin = T.StructType(_schema("bulletin").fields[1:])
-    tables.add("bulletin", bulletin, *(f"{state}/bulletin/epoch={epoch}" for epoch in seen["bulletin"]))
+    lines_of = part_folders(spark, state, "bulletin")
+    tables.add("bulletin", bulletin, *(lines_of[f"epoch={epoch}"] for epoch in seen["bulletin"]))
     production = _state(spark, root, "production").groupBy("year", "substance").agg(
         F.sum("tonnes").alias("tonnes"), F.sum("value_local").alias("value_local"), safe_divide(F.sum("price_sum"), F.sum("price_n").cast("double")).alias("avg_price"),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from lapis import schemas
 from lapis.operators import reports
 from lapis.plans import dashboard_jobs
 from lapis.plans.pipeline import Pipeline, query_marts, run_transform_job
-from lapis.sources.storage import land_batches, new_work_root, read_bronze
+from lapis.sources.storage import WRITE_PREFIX, land_batches, landed_batches, new_work_root, read_bronze
 
 
 def _tidy(rows, key, metrics):
@@ -54,16 +55,29 @@ def test_query_marts_binds_arguments_over_published_tables(spark, sf_small):
     assert quoted.collect()[0].n >= 0
 
 
-def test_stopped_staging_write_is_never_read(spark):
-    root = new_work_root(spark, "test-staging")
-    # Rows made up for the test; the second frame stands for a write stopped before its rename.
+def test_only_marked_batches_are_read(spark):
+    root = new_work_root(spark, "test-marks")
+    # Rows made up for the test; batch 8 stands for one whose landing stopped before it was marked.
     df = spark.createDataFrame([(7, 2024, 1, "1", "A", "X", "68021000", "d", "ES", 10, 1, "comex", None)],
                                schemas.TRADE_BRONZE)
     df.withColumn("batch_id", F.lit(8).cast("bigint")).write.partitionBy("batch_id").parquet(
-        f"{root}/trade_bronze/_staging/stopped")
-    land_batches(df, root, "trade_bronze")
+        f"{root}/trade_bronze/{WRITE_PREFIX}stopped")
+    assert land_batches(df, root, "trade_bronze") == [7]
     landed = read_bronze(spark, root, "trade_bronze", schemas.TRADE_BRONZE)
     assert [r.batch_id for r in landed.collect()] == [7]
+    assert land_batches(df.withColumn("batch_id", F.lit(8).cast("bigint")), root, "trade_bronze") == [8]
+    assert read_bronze(spark, root, "trade_bronze", schemas.TRADE_BRONZE).count() == 2
+
+
+def test_a_batch_landed_twice_at_once_counts_once(spark):
+    root = new_work_root(spark, "test-marks")
+    # Rows made up for the test.
+    df = spark.createDataFrame([(b, 2024, 1, "1", "A", "X", "68021000", "d", "ES", 10, 1, "comex", None) for b in (1, 2, 3)],
+                               schemas.TRADE_BRONZE)
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda _: land_batches(df, root, "trade_bronze"), range(3)))
+    assert landed_batches(spark, root, "trade_bronze") == [1, 2, 3]
+    assert sorted(r.batch_id for r in read_bronze(spark, root, "trade_bronze", schemas.TRADE_BRONZE).collect()) == [1, 2, 3]
 
 
 def test_ingested_bronze_root_feeds_the_whole_pipeline(spark, sf_small):
