@@ -40,13 +40,16 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
                 max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """A streaming read of the Parquet files landing in ``folder`` with an explicit schema.
 
-    Files are taken oldest first; ``recursive`` also picks up files in sub-folders.
+    Files are taken oldest first. ``file_glob`` names files, or folders whose files are all taken, as
+    Spark writes a table. With ``recursive`` it names files only, also those in sub-folders.
     """
     reader = spark.readStream.schema(schema)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+        if file_glob:
+            reader = reader.option("pathGlobFilter", file_glob)
+    elif file_glob:
+        folder = f"{folder.rstrip('/')}/{file_glob}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -191,3 +191,18 @@ def test_streamed_marts_equal_one_transform(spark):
         streamed = published_marts(spark, root)
         for name in ("exports", "vulnerability", "production"):
             assert_same_rows(*([tuple(r) for r in t[name].collect()] for t in (streamed, expected)), streamed[name].columns, key=list(range({"exports": 9, "production": 2}.get(name, 1))))
+
+
+def _as_folders(spark, *tables: str) -> str:
+    """Copies of landed tables, each written by Spark as a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="landing-folders-")
+    for table in tables:
+        spark.read.parquet(f"{data_root()}/odd/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def test_marts_from_tables_in_folders(spark):
+    from lapis.streaming.marts import FEEDS, stream_all_marts
+
+    got = stream_all_marts(spark, _as_folders(spark, *FEEDS, "markets"))
+    assert_same_rows(_controls(got), _controls(stream_all_marts(spark, f"{data_root()}/odd")), got.columns, key=[0])
