@@ -206,3 +206,9 @@ def test_marts_from_tables_in_folders(spark):
 
     got = stream_all_marts(spark, _as_folders(spark, *FEEDS, "markets"))
     assert_same_rows(_controls(got), _controls(stream_all_marts(spark, f"{data_root()}/odd")), got.columns, key=[0])
+
+
+def test_rates_from_a_table_in_a_folder(spark):
+    got = S.stream_fx_monthly(spark, _as_folders(spark, "fx_bronze"))
+    expected = cleaning.monthly_fx(spark.read.schema(schemas.FX_BRONZE).parquet(f"{data_root()}/odd/fx_bronze.parquet"))
+    assert_same_rows(_controls(got), _controls(expected), got.columns, key=[0])
