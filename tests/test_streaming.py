@@ -212,3 +212,9 @@ def test_rates_from_a_table_in_a_folder(spark):
     got = S.stream_fx_monthly(spark, _as_folders(spark, "fx_bronze"))
     expected = cleaning.monthly_fx(spark.read.schema(schemas.FX_BRONZE).parquet(f"{data_root()}/odd/fx_bronze.parquet"))
     assert_same_rows(_controls(got), _controls(expected), got.columns, key=[0])
+
+
+def test_trade_totals_from_a_table_in_a_folder(spark):
+    got = S.stream_monthly_trade_totals(spark, _as_folders(spark, "trade_bronze"))
+    bronze = spark.read.schema(schemas.TRADE_BRONZE).parquet(f"{data_root()}/odd/trade_bronze.parquet")
+    assert_same_rows(_controls(got), _controls(S.trade_monthly_state(bronze)), got.columns, key=[0])
