@@ -218,3 +218,16 @@ def test_trade_totals_from_a_table_in_a_folder(spark):
     got = S.stream_monthly_trade_totals(spark, _as_folders(spark, "trade_bronze"))
     bronze = spark.read.schema(schemas.TRADE_BRONZE).parquet(f"{data_root()}/odd/trade_bronze.parquet")
     assert_same_rows(_controls(got), _controls(S.trade_monthly_state(bronze)), got.columns, key=[0])
+
+
+def test_prices_from_a_table_in_a_folder(spark):
+    got = S.stream_product_prices(spark, _as_folders(spark, "bulletin_bronze"))
+    bronze = spark.read.schema(schemas.BULLETIN_BRONZE).parquet(f"{data_root()}/odd/bulletin_bronze.parquet")
+    expected = marts.product_prices(cleaning.normalize_bulletin(bronze)).select(*got.columns)
+    assert_same_rows(_controls(got), _controls(expected), got.columns, key=[0, 1])
+
+
+def test_payloads_from_a_table_in_a_folder(spark):
+    got = S.stream_trade_payloads(spark, _as_folders(spark, "landed_payloads"))
+    payloads = spark.read.schema(schemas.LANDED_PAYLOADS).parquet(f"{data_root()}/odd/landed_payloads.parquet")
+    assert got.count() == P.decode_envelope_json(payloads).count() > 0
