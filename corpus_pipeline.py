@@ -17,9 +17,10 @@ from lapis.sources.storage import new_work_root
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those in none of the languages that ``lang`` names."""
-    held_out = in_fold(F.col("doc_id"))
-    model = languages.fit_languages(docs, languages.read_pieces(tokenizer_file(ENCODING)), ~held_out)
-    return languages.keep_languages(docs, model, languages.usual_surprise(docs, model, held_out))
+    learn_from = ~in_fold(F.col("doc_id"))
+    model = languages.fit_languages(docs, languages.read_pieces(tokenizer_file(ENCODING)), learn_from)
+    usual = languages.usual_surprise(docs, model, languages.training_documents(docs, learn_from))
+    return languages.keep_languages(docs, model, usual)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

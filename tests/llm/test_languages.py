@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lapis.llm.languages import LIFT, Classifier, PieceLanguages, fit_languages, identify_languages, read_pieces
+from lapis.llm.languages import LIFT, Classifier, PieceLanguages, fit_languages, identify_languages, read_pieces, training_documents, usual_surprise
 
 
 def test_word_scores_sum_over_every_segmentation():
@@ -57,3 +57,17 @@ def test_only_texts_in_learnt_languages_are_kept(spark, tokenizers):
     got = corpus_pipeline.keep_known_languages(spark, table, "")
     assert got.columns == table.columns
     assert sorted(map(tuple, got.collect()), key=lambda r: r[0]) == [*clean, *short]
+
+
+def test_usual_surprise_is_that_of_all_other_documents(spark, tokenizers):
+    """Most documents are strange, but not those that a choice of 1000 by hash would take."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    text = F.when(place < 0.4, "the and that").otherwise("xq zzk jwv")
+    table = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang")).withColumn("text", text)
+    learnt = table.select((F.col("doc_id") + 5000).alias("doc_id"), "lang", F.lit("the and that").alias("text"))
+    documents, learn_from = table.union(learnt), F.col("doc_id") >= 5000
+    model = fit_languages(documents, read_pieces(f"{tokenizers}/byte_bpe_multi_50k.tiktoken"), learn_from)
+    _, (surprise,), (letters,) = Classifier(model).surprise(["xq zzk jwv"])
+    # Training texts that were not learnt from count too, and make plain texts the majority.
+    assert usual_surprise(table, model, F.lit(False)) == {"en": round(surprise / letters, 3)}
+    assert usual_surprise(documents, model, training_documents(documents, learn_from))["en"] < surprise / letters / 2
