@@ -52,6 +52,9 @@ def settled_trade(raw: DataFrame) -> DataFrame:
 
     Repeats within a batch stay, since they are shipments of their own. Copies in other batches go.
     """
+    # Dealt by the columns that exports are summed by, rows meet in one shuffle for both counts, and what
+    # is written from here has the rows of each sum together.
+    raw = raw.repartition(*(c for c in RECORD if c not in ("metricFOB", "metricKG")))
     counts = raw.groupBy("batch_id", *RECORD).agg(F.count(F.lit(1)).alias("_n")).groupBy(*RECORD).agg(F.max("_n").alias("_n"))
     rows = counts.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
     return rows.select(*(F.col(f.name) if f.name in RECORD else F.lit(None).cast(f.dataType).alias(f.name) for f in raw.schema))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,19 +36,20 @@ def fallback_rate(fx_monthly: DataFrame):
     return fx_monthly.select(F.avg("avg_rate")).scalar()
 
 
-def convert_currency(trade: DataFrame, fx_monthly: DataFrame) -> DataFrame:
+def convert_currency(trade: DataFrame, fx_monthly: DataFrame, dimensions: Sequence[str] = EXPORT_DIMENSIONS) -> DataFrame:
     """The exports mart: silver trade summed by its nine dimensions and converted to reais.
 
     Trade is summed before its rates are looked up. NULL is a value of its own in every dimension.
+    Figures that need few ``dimensions`` can be summed by these alone; year, month and period are always needed.
     """
-    return apply_rates(sum_exports(trade), fx_monthly)
+    return apply_rates(sum_exports(trade, dimensions), fx_monthly)
 
 
-def sum_exports(trade: DataFrame) -> DataFrame:
-    """Value and weight of silver trade by the nine dimensions of the exports mart."""
+def sum_exports(trade: DataFrame, dimensions: Sequence[str] = EXPORT_DIMENSIONS) -> DataFrame:
+    """Value and weight of silver trade by dimensions of the exports mart, all nine by default."""
     # ``period`` follows from year and month, so it is rebuilt after the aggregation instead of
     # being hashed and shuffled as a ninth key.
-    keys = [d for d in EXPORT_DIMENSIONS if d != "period"]
+    keys = [d for d in dimensions if d != "period"]
     return (
         trade.groupBy(*keys)
         .agg(F.sum("value_usd").alias("value_usd"), F.sum("weight_kg").alias("weight_kg"))
@@ -69,7 +72,7 @@ def apply_rates(summed: DataFrame, fx_monthly: DataFrame) -> DataFrame:
     joined = summed.join(rates, summed["period"] == rates["_fx_period"], "left")
     converted = joined.withColumn("fx_rate", F.coalesce(F.col("_rate"), fallback))
     return converted.select(
-        *EXPORT_DIMENSIONS,
+        *(d for d in EXPORT_DIMENSIONS if d in summed.columns),
         "value_usd",
         "weight_kg",
         "fx_rate",

@@ -75,8 +75,10 @@ def settled_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     trade = _written(spark, landings.settled_trade(p.trade_bronze), "trade_settled")
     quotes = landings.settled_quotes(p.fx_bronze)
     settled = Pipeline(spark, trade, quotes, p.production_bronze, p.bulletin_bronze, p.markets).materialize("exports")
-    totals = lambda q, name: q.exports.groupBy("year").agg(F.sum("value_usd").alias(f"{name}_usd"), F.sum("value_local").alias(f"{name}_local"))
-    return totals(p, "published").join(totals(settled, "settled"), "year", "full").select(
+    totals = lambda exports, name: exports.groupBy("year").agg(F.sum("value_usd").alias(f"{name}_usd"), F.sum("value_local").alias(f"{name}_local"))
+    # Rates change by month, so yearly totals need no other dimension.
+    published = marts.convert_currency(p.trade, p.fx_monthly, ("year", "month", "period"))
+    return totals(published, "published").join(totals(settled.exports, "settled"), "year", "full").select(
         "year", "published_usd", "settled_usd", "published_local", "settled_local"
     )
 

@@ -122,3 +122,17 @@ def test_latest_only_reads_one_batch_per_bronze_table(spark, sf_small):
     assert len(batches) == 1
     assert latest.trade_bronze.count() < full.trade_bronze.count()
     assert latest.markets.count() == full.markets.count()
+
+
+def test_settled_trade_is_shuffled_once(spark, sf_small):
+    from lapis.operators.landings import settled_trade
+
+    settled = settled_trade(Pipeline.from_source_dir(spark, sf_small).trade_bronze)
+    assert settled._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_currency_by_month_adds_up_to_the_mart(spark, sf_small):
+    p = Pipeline.from_source_dir(spark, sf_small)
+    by_month = marts.convert_currency(p.trade, p.fx_monthly, ("year", "month", "period"))
+    sums = [df.agg(F.sum("value_usd"), F.sum("value_local")).first() for df in (by_month, p.exports)]
+    assert tuple(sums[0]) == pytest.approx(tuple(sums[1])) and by_month.count() == p.exports.select("period").distinct().count()
