@@ -1,10 +1,11 @@
 """Structured Streaming jobs that keep the monthly tables and bronze trade current as data lands.
 
-The monthly rate, monthly trade totals and product price tables are streaming aggregations in
-update mode: Spark keeps the running sums per key in its checkpointed state store, and each
-micro-batch emits only the keys it changed. ``foreachBatch`` upserts those rows into a published
-table (see :func:`upsert`), so late rows update their own month and a replayed micro-batch
-writes the same values again.
+The monthly rate, monthly trade totals and product price tables are kept by streams that write the
+sums of each micro-batch beside the table, under the micro-batch's own number (see
+:func:`run_summing_stream`). The keys it touched are then summed over all micro-batches and upserted
+into a published table (see :func:`upsert`), so late rows update their own month and a replayed
+micro-batch writes the same values again. Executors write nothing but ordinary tables: the streams
+run wherever batch jobs do, with no state store on the executors.
 
 The trade-payload stream lands each ingest run once its lowest usable attempt is known, so an
 attempt that arrives late never lets a higher attempt land first.
@@ -62,23 +63,21 @@ def upsert(changed: DataFrame, root: str, name: str, keys: list[str]) -> None:
     writes nothing.
     """
     spark = changed.sparkSession
-    # The changed rows (keys one micro-batch touched) are read twice below; keeping them for the
-    # length of the upsert runs the micro-batch's stateful plan once.
-    changed = changed.cache()
-    try:
-        if changed.isEmpty():
-            return
-        path = current_version(spark, root, name)
-        if path is None:
-            merged = changed
-        else:
-            current = spark.read.parquet(path)
-            cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(changed[k]) for k in keys])
-            kept = current.join(changed.select(*keys), cond, "left_anti")
-            merged = kept.unionByName(changed)
-        publish_table(merged.coalesce(max(1, spark.sparkContext.defaultParallelism)), root, name)
-    finally:
-        changed.unpersist()
+    if changed.isEmpty():
+        return
+    path = current_version(spark, root, name)
+    if path is None:
+        merged = changed
+    else:
+        kept = _of_keys(spark.read.parquet(path), changed, keys, "left_anti")
+        merged = kept.unionByName(changed)
+    publish_table(merged.coalesce(max(1, spark.sparkContext.defaultParallelism)), root, name)
+
+
+def _of_keys(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Rows whose keys ``other`` has (``left_semi``) or lacks (``left_anti``); NULL equals NULL."""
+    named = other.select(*(F.col(k).alias(f"_{k}") for k in keys))
+    return rows.join(named, reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), how)
 
 
 def run_upserting_stream(
@@ -89,11 +88,20 @@ def run_upserting_stream(
     keys: list[str],
     checkpoint: str,
 ) -> DataFrame:
-    """Run an update-mode aggregation until the available input is consumed; return the table."""
+    """Run an update-mode aggregation until the available input is consumed; return the table.
+
+    For aggregates of any kind, whose state Spark keeps on the executors. Sums need none: see
+    :func:`run_summing_stream`.
+    """
     spark = aggregated.sparkSession
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        upsert(finish(batch), root, name, keys)
+        # Read several times by the upsert; kept so that the stateful plan runs once.
+        changed = finish(batch).cache()
+        try:
+            upsert(changed, root, name, keys)
+        finally:
+            changed.unpersist()
 
     query = (
         aggregated.writeStream.outputMode("update")
@@ -106,13 +114,43 @@ def run_upserting_stream(
     return read_published(spark, root, name)
 
 
+def run_summing_stream(
+    rows: DataFrame,
+    sums: Callable[[DataFrame], DataFrame],
+    finish: Callable[[DataFrame], DataFrame],
+    root: str,
+    name: str,
+    keys: list[str],
+    checkpoint: str,
+) -> DataFrame:
+    """Keep a table of sums per key until the available input is consumed; return the table.
+
+    ``sums`` gives, for the rows of one micro-batch, the ``keys`` and columns that can be added up;
+    they land as one all-or-nothing batch per epoch, so a replayed epoch is not counted twice.
+    ``finish`` turns the totals of the changed keys into rows of the table.
+    """
+    spark, state_root = rows.sparkSession, f"{root}/_sums"
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        part = sums(batch).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
+        land_batches(part.coalesce(max(1, spark.sparkContext.defaultParallelism)), state_root, name, batch_col="epoch")
+        parts = read_bronze(spark, state_root, name, part.schema, batch_col="epoch")
+        touched = _of_keys(parts, parts.filter(F.col("epoch") == epoch_id), keys, "left_semi")
+        added = [F.sum(c).alias(c) for c in part.columns if c not in (*keys, "epoch")]
+        upsert(finish(touched.groupBy(*keys).agg(*added)), root, name, keys)
+
+    query = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return read_published(spark, root, name)
+
+
 # --------------------------------------------------------------------------------------------
 # Monthly aggregates
 # --------------------------------------------------------------------------------------------
 
 
 def fx_monthly_state(quotes: DataFrame) -> DataFrame:
-    """Running sum and count of usable rates per month (a streaming aggregation)."""
+    """Running sum and count of usable rates per month."""
     rate = nan_to_null("usd_brl")
     return (
         quotes.filter(F.col("data").isNotNull())
@@ -164,7 +202,7 @@ def stream_fx_monthly(spark: SparkSession, source_dir: str, file_glob: str = "fx
     """Monthly dollar rates maintained by a stream over the quote files landing in a folder."""
     root, ck = _stream_root(spark, "stream-fx", out_root)
     quotes = read_stream(spark, source_dir, schemas.FX_BRONZE, file_glob, max_files_per_trigger, recursive)
-    return run_upserting_stream(fx_monthly_state(quotes), fx_monthly_rows, root, "fx_monthly", ["period"], ck)
+    return run_summing_stream(quotes, fx_monthly_state, fx_monthly_rows, root, "fx_monthly", ["period"], f"{ck}/sums")
 
 
 def stream_monthly_trade_totals(spark: SparkSession, source_dir: str, file_glob: str = "trade_bronze*.parquet",

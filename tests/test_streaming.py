@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import duckdb
+import pytest
 from landed import data_root
 from rowcompare import assert_same_rows
 
@@ -231,3 +232,16 @@ def test_payloads_from_a_table_in_a_folder(spark):
     got = S.stream_trade_payloads(spark, _as_folders(spark, "landed_payloads"))
     payloads = spark.read.schema(schemas.LANDED_PAYLOADS).parquet(f"{data_root()}/odd/landed_payloads.parquet")
     assert got.count() == P.decode_envelope_json(payloads).count() > 0
+
+
+@pytest.mark.parametrize("stream", [S.stream_fx_monthly])
+def test_sums_need_no_state_on_executors(spark, stream):
+    """The streams give the same rows in a session that cannot start a state store, also file by file."""
+    source, key = f"{data_root()}/odd", "spark.sql.streaming.stateStore.providerClass"
+    expected = stream(spark, source)
+    spark.conf.set(key, "there.is.no.such.Provider")
+    try:
+        got = stream(spark, _as_folders(spark, "fx_bronze", "trade_bronze", "bulletin_bronze"), max_files_per_trigger=1)
+    finally:
+        spark.conf.unset(key)
+    assert_same_rows(_controls(got), _controls(expected), got.columns, key=[0, 1] if "product" in got.columns else [0])
