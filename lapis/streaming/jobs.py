@@ -211,7 +211,7 @@ def stream_monthly_trade_totals(spark: SparkSession, source_dir: str, file_glob:
     """Monthly totals of valid trade rows maintained by a stream over the trade files landing."""
     root, ck = _stream_root(spark, "stream-trade", out_root)
     trade = read_stream(spark, source_dir, schemas.TRADE_BRONZE, file_glob, max_files_per_trigger, recursive)
-    out = run_upserting_stream(trade_monthly_state(trade), lambda d: d, root, "trade_monthly", ["period"], ck)
+    out = run_summing_stream(trade, trade_monthly_state, lambda d: d, root, "trade_monthly", ["period"], f"{ck}/sums")
     return out.select("period", "raw_value_usd", "weight_kg", F.col("n_rows").cast("bigint"))
 
 
