@@ -221,8 +221,8 @@ def stream_product_prices(spark: SparkSession, source_dir: str, file_glob: str =
     """Monthly product prices maintained by a stream over the bulletin files landing."""
     root, ck = _stream_root(spark, "stream-prices", out_root)
     lines = read_stream(spark, source_dir, schemas.BULLETIN_BRONZE, file_glob, max_files_per_trigger, recursive)
-    out = run_upserting_stream(
-        product_price_state(lines), product_price_rows, root, "prices", ["period", "product"], ck
+    out = run_summing_stream(
+        lines, product_price_state, product_price_rows, root, "prices", ["period", "product"], f"{ck}/sums"
     )
     return out.select("period", "product", "volume_m2", "value_usd", "price_m2")
 

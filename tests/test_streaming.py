@@ -234,7 +234,7 @@ def test_payloads_from_a_table_in_a_folder(spark):
     assert got.count() == P.decode_envelope_json(payloads).count() > 0
 
 
-@pytest.mark.parametrize("stream", [S.stream_fx_monthly, S.stream_monthly_trade_totals])
+@pytest.mark.parametrize("stream", [S.stream_fx_monthly, S.stream_monthly_trade_totals, S.stream_product_prices])
 def test_sums_need_no_state_on_executors(spark, stream):
     """The streams give the same rows in a session that cannot start a state store, also file by file."""
     source, key = f"{data_root()}/odd", "spark.sql.streaming.stateStore.providerClass"
