@@ -19,6 +19,7 @@ def test_each_state_equals_a_build_of_what_had_landed(spark, sf_small, tmp_path)
     for state in (states[0], states[1], states[-1]):
         folder = tmp_path / str(state)
         shutil.copytree(sf_small, folder, ignore=lambda _, names: [n for n in names if n.startswith(("trade_bronze", "fx_bronze"))])
+        folder.chmod(0o755)  # the tables copied may be read-only
         for table in ("trade_bronze", "fx_bronze"):
             con.execute(f"COPY (FROM read_parquet('{sf_small}/{table}.parquet') WHERE year(ingested_at) <= {state}) TO '{folder}/{table}.parquet' (FORMAT parquet)")
         totals = {r.year: r for r in transform_jobs.build_annual_totals(spark, str(folder)).collect()}

@@ -89,6 +89,7 @@ def test_refresh_equals_its_steps(spark, sf_small):
 def test_bulletins_of_several_extractions(spark, sf_small, tmp_path):
     """A second extraction, made up for the test, lacks the page number."""
     shutil.copytree(sf_small, tmp_path / "landed", ignore=lambda folder, names: [n for n in names if not n.startswith(("bulletin_cells", "landed"))])
+    (tmp_path / "landed").chmod(0o755)  # the tables copied may be read-only
     more = spark.createDataFrame([(900, 77, "2024-01", [["h"], ["Granito", "1", "2", "3"]])], "table_id long, batch_id long, month string, cells array<array<string>>")
     more.write.parquet(str(tmp_path / "landed" / "bulletin_cells_more.parquet"))
     count = lambda folder: ingest_jobs.ingest_bulletin_tables(spark, folder).count()
