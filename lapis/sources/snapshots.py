@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lapis.sources.storage import _fs, _jvm, _path, _rename, list_names
+from lapis.sources.storage import list_names, read_text, write_text
 
 FOLDER = "_sets"
 
@@ -51,14 +51,7 @@ def commit_set(spark: SparkSession, tables: TableSet) -> None:
     name = f"s{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.json"
     written = {n: {"folders": tables.folders[n], "schema": tables.schemas[n].jsonValue()} for n in tables.folders}
     text = json.dumps({"tables": written, "notes": tables.notes})
-    draft = f"{tables.root}/{FOLDER}/_{name}"
-    out = _fs(spark, draft).create(_path(spark, draft), False)
-    try:
-        out.write(bytearray(text.encode()))
-    finally:
-        out.close()
-    if not _rename(spark, draft, f"{tables.root}/{FOLDER}/{name}"):
-        raise OSError(f"could not put {name} in place")
+    write_text(spark, f"{tables.root}/{FOLDER}", name, text)
 
 
 def current_set(spark: SparkSession, root: str) -> TableSet | None:
@@ -67,12 +60,7 @@ def current_set(spark: SparkSession, root: str) -> TableSet | None:
     names = [n for n in list_names(spark, f"{root}/{FOLDER}") if n.startswith("s") and n.endswith(".json")]
     if not names:
         return None
-    path = f"{root}/{FOLDER}/{max(names)}"
-    source = _fs(spark, path).open(_path(spark, path))
-    try:
-        found = json.loads(_jvm(spark).org.apache.commons.io.IOUtils.toString(source, "UTF-8"))
-    finally:
-        source.close()
+    found = json.loads(read_text(spark, f"{root}/{FOLDER}/{max(names)}"))
     tables: Mapping = found["tables"]
     return TableSet(
         root, {n: t["folders"] for n, t in tables.items()}, {n: T.StructType.fromJson(t["schema"]) for n, t in tables.items()}, found["notes"],

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from lapis import schemas
@@ -173,3 +174,25 @@ def test_lineage_stamp_and_inline_markets(spark):
     markets = market_reference(spark, [("Chile", 3, 0.02, 0.14)])
     presence = spark.createDataFrame([("Chile", 1.0)], "country string, value_usd double")
     assert metrics.match_markets(markets, presence).collect()[0].matched_country == "Chile"
+
+
+def test_many_small_batches_share_files(spark):
+    """Also after a landing that was stopped between two batches; rows made up for the test."""
+    from lapis.sources.storage import part_folders
+
+    rows = [(b, 2024, 1, "1", "A", "X", "68021000", "d", "ES", b, 1, "comex", T0) for b in range(60) for _ in range(2)]
+    df, root = spark.createDataFrame(rows, schemas.TRADE_BRONZE), new_work_root(spark, "test-many")
+    seen = []
+
+    def stop(batch: int) -> None:
+        seen.append(batch)
+        if len(seen) == 3:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        land_batches(df, root, "trade_bronze", on_batch=stop)
+    landed = lambda: sorted(r.batch_id for r in read_bronze(spark, root, "trade_bronze", schemas.TRADE_BRONZE).collect())
+    assert landed() == [0, 0, 1, 1, 2, 2] and landed_batches(spark, root, "trade_bronze") == seen
+    assert land_batches(df, root, "trade_bronze") == list(range(3, 60))
+    assert landed() == sorted(r[0] for r in rows)
+    assert len(set(part_folders(spark, root, "trade_bronze").values())) == 2
