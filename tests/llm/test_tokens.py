@@ -52,3 +52,13 @@ def test_counts_equal_the_libraries_and_are_cached(spark, documents, tokenizers,
             assert sorted((str(r.doc_id), r.n_bytes, r.n_tokens) for r in got) == expected
             assert spark.read.parquet(cache).count() == len({t or "" for _, t in rows})  # each text once, also after two runs
         assert token_counts.count_tokens(documents([]), path, cache).count() == 0
+
+
+def test_white_space_is_that_of_the_split_pattern():
+    import re
+
+    import regex
+    from lapis.llm.byte_bpe import BLANKS
+
+    every = "".join(map(chr, range(0x110000)))
+    assert re.findall(f"[{BLANKS}]", every) == regex.findall(r"\s", every)
