@@ -196,3 +196,15 @@ def test_many_small_batches_share_files(spark):
     assert land_batches(df, root, "trade_bronze") == list(range(3, 60))
     assert landed() == sorted(r[0] for r in rows)
     assert len(set(part_folders(spark, root, "trade_bronze").values())) == 2
+
+
+def test_responses_of_one_small_file_are_decoded_by_many_tasks(spark, tmp_path):
+    """Responses made up for the test; the first attempt of each run failed."""
+    from lapis.plans.ingest_jobs import read_payloads
+
+    good = json.dumps([{"data": "02/01/2024", "valor": "4.95"}])
+    rows = [(2 * run + k, run, "bcb", k + 1, (502, 200)[k], ("error", good)[k]) for run in range(60) for k in range(2)]
+    payload_rows(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/landed_payloads.parquet")
+    decoded = P.decode_fx_series(read_payloads(spark, str(tmp_path))).select("batch_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.batch_id for r in decoded) == list(range(60))
+    assert len({r.task for r in decoded}) > spark.sparkContext.defaultParallelism // 2
