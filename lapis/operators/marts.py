@@ -49,10 +49,12 @@ def sum_exports(trade: DataFrame, dimensions: Sequence[str] = EXPORT_DIMENSIONS)
     """Value and weight of silver trade by dimensions of the exports mart, all nine by default."""
     # ``period`` follows from year and month, so it is rebuilt after the aggregation instead of
     # being hashed and shuffled as a ninth key.
-    keys = [d for d in dimensions if d != "period"]
+    # Spark looks up one struct in its hash table much quicker than many separate text keys.
+    keys = F.struct(*(d for d in dimensions if d != "period"))
     return (
-        trade.groupBy(*keys)
+        trade.groupBy(keys.alias("_keys"))
         .agg(F.sum("value_usd").alias("value_usd"), F.sum("weight_kg").alias("weight_kg"))
+        .select("_keys.*", "value_usd", "weight_kg")
         .withColumn("period", month_period("year", "month"))
     )
 

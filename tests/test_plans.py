@@ -136,3 +136,23 @@ def test_currency_by_month_adds_up_to_the_mart(spark, sf_small):
     by_month = marts.convert_currency(p.trade, p.fx_monthly, ("year", "month", "period"))
     sums = [df.agg(F.sum("value_usd"), F.sum("value_local")).first() for df in (by_month, p.exports)]
     assert tuple(sums[0]) == pytest.approx(tuple(sums[1])) and by_month.count() == p.exports.select("period").distinct().count()
+
+
+def test_exports_are_looked_up_by_one_key(spark):
+    """Missing names stay values of their own; rows made up for the test."""
+    rows = [(2024, 1, name, "1", "X", "68021000", "d", "ES", value, 1.0) for name, value in (("A", 1.0), (None, 2.0), ("A", 4.0), (None, 8.0))]
+    names = "year int, month int, country string, country_code string, continent string, product_code string, product string, state string"
+    summed = marts.sum_exports(spark.createDataFrame(rows, f"{names}, value_usd double, weight_kg double"))
+    assert {(r.country, r.period, r.value_usd, r.weight_kg) for r in summed.collect()} == {("A", "2024-01", 5.0, 2.0), (None, "2024-01", 10.0, 2.0)}
+    assert "hashpartitioning(" in _plan(summed) and "hashpartitioning(year" not in _plan(summed)
+
+
+def test_latest_batch_is_found_among_batches(spark):
+    """The later of two batches that landed at the same time counts; rows made up for the test."""
+    from lapis.operators.quality import latest_batch
+
+    rows = [(1, "2024-01-02"), (2, "2024-01-03"), (3, "2024-01-01"), (3, "2024-01-03"), (3, None), (4, None)]
+    landed = spark.createDataFrame(rows, "batch_id long, day string").select("batch_id", F.to_timestamp("day").alias("ingested_at"))
+    found = latest_batch(landed)
+    assert [r.batch_id for r in found.collect()] == [3, 3, 3]
+    assert "hashpartitioning(batch_id" in _plan(found)
