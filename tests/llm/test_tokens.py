@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
@@ -62,3 +63,11 @@ def test_white_space_is_that_of_the_split_pattern():
 
     every = "".join(map(chr, range(0x110000)))
     assert re.findall(f"[{BLANKS}]", every) == regex.findall(r"\s", every)
+
+
+def test_tasks_of_one_process_share_the_words_they_met(monkeypatch):
+    pieces = tuple(bytes([b]) for b in range(256)) + (b"ab", b"abc")
+    first = byte_bpe.shared_encoder(pieces).encode(["abc ab", "cab"])
+    monkeypatch.setattr(byte_bpe.ByteEncoder, "encode_words", lambda *_: pytest.fail("merged again"))
+    assert byte_bpe.shared_encoder(tuple(list(pieces))).encode(["abc ab", "cab"]) == first
+    assert [np.frombuffer(x, np.int32).tolist() for x in first] == [[257, 32, 256], [99, 256]]
