@@ -51,3 +51,17 @@ def test_items_without_id_are_hit_and_cut_but_not_listed(spark, documents, monke
         assert {r.doc_id: (r.n, r["items"]) for r in got} == {1: (6, ["7"]), 2: (1, []), 3: (0, [])}
     left = {r.doc_id: r.text for r in decontaminate.remove_items(documents(rows), items, window=5).collect()}
     assert left == {1: "Here: . Then more words follow, so that most of it stays.", 2: "A  word among others.", 3: "clean"}
+
+
+def test_passages_are_found_and_cut_with_one_python_worker_for_a_task(spark, documents, capsys):
+    items = spark.createDataFrame([(1, "é two three four"), (2, "six 7even")], "item_id long, text string")
+    rows = [
+        (1, "É TWO"), (2, "x é TWO-three, four"), (3, "é two three four; and five (six 7EVEN) follow \U0001f600 here,\nthen 1 more six  7even."),
+        (4, ""), (5, "..."), (6, "six 7even six 7even a b c d e f"), (7, None),
+    ]
+    left = decontaminate.remove_items(documents(rows), items, max_share=0.8)
+    left.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert {r.doc_id: r.text for r in left.collect()} == {
+        1: "É TWO", 2: "x ", 3: "; and five () follow \U0001f600 here,\nthen 1 more .", 4: "", 5: "...", 6: " a b c d e f", 7: None,
+    }

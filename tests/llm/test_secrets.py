@@ -1,5 +1,7 @@
 import re
 
+from pyspark.sql import functions as F
+
 from lapis.llm import secrets
 
 #: Made up for the test; none of these is a real credential.
@@ -62,3 +64,9 @@ def test_redaction_leaves_nothing_of_a_private_key(documents, tmp_path):
     rows = [(k, f"before {key}{after}") for k, (key, after) in enumerate(texts.values())]
     got = {r.doc_id: r.text for r in secrets.redact_secrets(documents(rows), str(tmp_path / "l")).collect()}
     assert {name: got[k] for k, name in enumerate(texts)} == {name: f"before [SECRET]{after.replace(begin, '[SECRET]')}" for name, (_, after) in texts.items()}
+
+
+def test_a_first_scan_starts_no_python_workers(spark, tmp_path, monkeypatch):
+    rows = spark.range(3).select(F.col("id").alias("doc_id"), F.lit("nothing").alias("text"))
+    monkeypatch.setattr(type(spark), "createDataFrame", None)  # its rows come from Python workers
+    assert secrets.find_secrets(rows, str(tmp_path / "ledger")).count() == 3
